@@ -470,3 +470,46 @@ def _best_covered_day(pages: DataFrame, files: DataFrame):
     page_dates = page_days.select("batch_date").distinct()
     best = covered.join(page_dates, "batch_date").orderBy(F.col("n").desc(), F.col("batch_date").desc()).first()
     return best["batch_date"] if best else None
+
+
+# ---------------------------------------------------------------------------------------------
+# Streams
+
+
+def _stream_root(spark: SparkSession, job: str, root: str | None) -> str:
+    """A fresh folder per run unless one is given: a stream resumes from its own progress."""
+    import uuid
+
+    return root if root else storage.layer_path(storage.warehouse_root(spark), job, uuid.uuid4().hex[:12])
+
+
+def stream_silver_repos(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Silver repos kept current by a stream over the repo record files, run until caught up."""
+    from trendlake.streaming import silver_stream
+
+    root = _stream_root(spark, "stream_silver_repos", root)
+    return silver_stream.run_to_end(spark, "github", tables_dir, root, file_glob="repo_records.parquet")
+
+
+def stream_silver_models(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Silver models kept current by a stream over the model record files, run until caught up."""
+    from trendlake.streaming import silver_stream
+
+    root = _stream_root(spark, "stream_silver_models", root)
+    return silver_stream.run_to_end(spark, "huggingface", tables_dir, root, file_glob="model_records.parquet")
+
+
+def stream_paper_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Silver papers upserted by paper id from a stream over the paper record files."""
+    from trendlake.streaming import silver_stream
+
+    root = _stream_root(spark, "stream_paper_upsert", root)
+    return silver_stream.run_to_end(spark, "arxiv", tables_dir, root, file_glob="paper_records.parquet")
+
+
+def stream_land_payloads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Envelopes landed by a stream over the page files; records per (source, date)."""
+    from trendlake.streaming import land_stream
+
+    root = _stream_root(spark, "stream_land_payloads", root)
+    return land_stream.run_to_end(spark, tables_dir, root, file_glob="api_pages.parquet")
