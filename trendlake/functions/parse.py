@@ -49,9 +49,10 @@ def parse_instant(c: Column | str) -> Column:
     """
     t = F.trim(_as_col(c))
     date_only = t.rlike(_ISO_DAY)
+    # A bare date ends in "-DD", which looks like an offset, so it is recognised first.
     with_zone = (
-        F.when(t.rlike(_HAS_ZONE), t)
-        .when(date_only, F.concat(t, F.lit("T00:00:00+00:00")))
+        F.when(date_only, F.concat(t, F.lit("T00:00:00+00:00")))
+        .when(t.rlike(_HAS_ZONE), t)
         .otherwise(F.concat(t, F.lit("+00:00")))
     )
     return F.when(t.rlike(_ISO_DATE_TIME), with_zone.try_cast("timestamp"))
