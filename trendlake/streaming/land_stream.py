@@ -62,7 +62,7 @@ def stream_land_payloads(
 ):
     """Starts the landing stream over page files in ``landing``; returns the ``StreamingQuery``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    reader = spark.readStream.schema(rec.API_PAGES)
+    reader = spark.readStream.schema(rec.API_PAGES).option("recursiveFileLookup", True)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:

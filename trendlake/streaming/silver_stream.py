@@ -104,7 +104,8 @@ def _merge_papers(spark: SparkSession, silver_path: str):
 def _records_stream(
     spark: SparkSession, landing: str, table: str, files_per_trigger: int | None, file_glob: str | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(rec.RECORD_SCHEMAS[table])
+    # Files may land in sub-folders (one per writer or day); all of them are read.
+    reader = spark.readStream.schema(rec.RECORD_SCHEMAS[table]).option("recursiveFileLookup", True)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
