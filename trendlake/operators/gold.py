@@ -46,19 +46,19 @@ def top_repos(silver_repos: DataFrame, k: int = 100) -> DataFrame:
         k,
         [F.col("engagement_score").desc(), F.col("repo_id").asc(), F.col("batch_date").desc()],
     )
-    # Rows scoring at least the cut-off: at most k distinct scores, so the window is bounded.
+    # Rows per score (one partially aggregated shuffle); the total and the rows scoring at least
+    # each listed score both come from it. Scores at or above the cut-off number at most k, so
+    # the running count over them is a bounded window.
+    per_score = hq.groupBy("engagement_score").agg(F.count(F.lit(1)).alias("_cnt"))
     cut = top.agg(F.min("engagement_score").alias("_cut"))
     at_least = (
-        hq.select("engagement_score")
-        .join(F.broadcast(cut), F.col("engagement_score") >= F.col("_cut"))
-        .groupBy("engagement_score")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
+        per_score.join(F.broadcast(cut), F.col("engagement_score") >= F.col("_cut"))
         .withColumn(
             "_ge",
             F.sum("_cnt").over(Window.orderBy(F.col("engagement_score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
     )
-    total = hq.agg(F.count(F.lit(1)).alias("_n"))
+    total = per_score.agg(F.sum("_cnt").alias("_n"))
     ranked = dense_rank_small(top, "engagement_score", "engagement_rank")
     return (
         ranked.join(at_least.select("engagement_score", "_ge"), "engagement_score", "left")
@@ -199,7 +199,7 @@ def top_models(silver_models: DataFrame, per_task: int = 5) -> DataFrame:
     positioned = ordered_positions(
         per_value, [F.col("downloads").desc()], pos_col="global_rank", weight=F.col("_cnt"), cum_col="_at_least"
     )
-    n = hq.agg(F.count(F.lit(1)).alias("_n"))
+    n = per_value.agg(F.sum("_cnt").alias("_n"))
 
     # Rows with the same downloads that come earlier in (model_id asc, batch_date desc).
     w = winners.select("model_id", "batch_date", "downloads").alias("w")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import gold, serving, silver
@@ -30,6 +30,8 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+SILVER_KEYS = {"github": "repo_id", "huggingface": "model_id", "arxiv": "paper_id"}
+
 SILVER_BUILDERS: dict[str, tuple[Callable, list[str]]] = {
     "github": (silver.silver_repos, silver.REPO_COLUMNS),
     "huggingface": (silver.silver_models, silver.MODEL_COLUMNS),
@@ -58,10 +60,13 @@ def silver_refresh(
     for source, recs in records.items():
         build, _ = SILVER_BUILDERS[source]
         try:
-            observed_raw = recs
-            raw_rows = observed_raw.count()
-            written = storage.write_silver(build(recs, run_ts), storage.silver_path(root, source))
-            rows.append((source, raw_rows, written, "ok"))
+            # Raw rows are counted while the same scan feeds the write.
+            raw_obs = Observation()
+            observed = recs.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
+            written = storage.write_silver(
+                build(observed, run_ts), storage.silver_path(root, source), cluster_by=[SILVER_KEYS[source]]
+            )
+            rows.append((source, int(raw_obs.get["rows"]), written, "ok"))
         except Exception:  # one source failing must not stop the others
             rows.append((source, None, None, "failed"))
     report = _report(spark, rows, "source string, raw_rows bigint, silver_rows bigint, status string")

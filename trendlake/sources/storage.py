@@ -71,13 +71,21 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def write_silver(df: DataFrame, path: str, only_dates: bool = False) -> int:
+def write_silver(df: DataFrame, path: str, only_dates: bool = False, cluster_by: list[str] | None = None) -> int:
     """Writes a Silver table as Snappy Parquet partitioned by ``batch_date``.
 
     By default the whole table is replaced. With ``only_dates`` only the date partitions present
     in ``df`` are replaced and every other partition is left untouched.
+
+    With ``cluster_by`` the rows are first range-partitioned on (batch_date, key): each task then
+    writes one contiguous key range, so a date gets a few large sorted files instead of one small
+    file per task, and a date holding many rows is still split across tasks by key.
     """
     mode = "dynamic" if only_dates else "static"
+    if cluster_by:
+        df = df.repartitionByRange(F.col("batch_date"), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
+            "batch_date", *cluster_by
+        )
     return write_counted(
         df,
         lambda d: d.write.mode("overwrite")
