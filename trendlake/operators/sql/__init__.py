@@ -1,39 +1,58 @@
 """Reference SQL (DuckDB dialect) stating what the reports return, used to test them.
 
-Each ``<name>.sql`` file is one query over the record tables registered as views under their
-names (``repo_records``, ``model_records``, ``paper_records``). A query that starts from Silver
-names the Silver definitions it needs in a ``-- requires:`` line; ``reference_sql`` puts those
-definitions in front as common table expressions, so every returned string runs on its own.
+Each ``<name>.sql`` file is one query over the landed tables registered as views under their
+names (``repo_records``, ``model_records``, ``paper_records``, ``raw_files``, ``api_pages``). A
+query that builds on others names them in a ``-- requires:`` line: the Silver definitions
+(``silver_*``, which are lists of common table expressions) or other queries (which become a
+common table expression under their own name). ``reference_sql`` resolves these recursively,
+so every returned string runs on its own.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SILVER = ("silver_repos", "silver_models", "silver_papers")
-
 
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _requires(body: str) -> list[str]:
+    for line in body.splitlines():
+        if line.startswith("-- requires:"):
+            return [n.strip() for n in line.split(":", 1)[1].split(",") if n.strip()]
+    return []
+
+
+def _is_fragment(name: str) -> bool:
+    return name.startswith("silver_")
+
+
 def reference_names() -> list[str]:
     """Names of the queries that have reference SQL."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in _SILVER)
+    return sorted(n for n in names if not _is_fragment(n))
+
+
+def _collect(name: str, order: list[str]) -> None:
+    for dep in _requires(_text(name)):
+        if dep not in order:
+            _collect(dep, order)
+            order.append(dep)
 
 
 def reference_sql(name: str) -> str:
     """The self-contained SQL of one query."""
+    order: list[str] = []
+    _collect(name, order)
     body = _text(name)
-    needs: list[str] = []
-    for line in body.splitlines():
-        if line.startswith("-- requires:"):
-            needs = [n.strip() for n in line.split(":", 1)[1].split(",") if n.strip()]
-    if not needs:
+    if not order:
         return body
-    ctes = ",\n".join(_text(n).strip() for n in needs)
-    return f"WITH {ctes}\n{body}"
+    ctes = []
+    for dep in order:
+        text = _text(dep).strip()
+        ctes.append(text if _is_fragment(dep) else f"{dep} AS (\n{text}\n)")
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def all_reference_sql() -> dict[str, str]:
