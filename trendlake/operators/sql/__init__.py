@@ -52,7 +52,17 @@ def reference_sql(name: str) -> str:
     for dep in order:
         text = _text(dep).strip()
         ctes.append(text if _is_fragment(dep) else f"{dep} AS (\n{text}\n)")
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    head = "WITH " + ",\n".join(ctes)
+    # A body with its own WITH continues the list of common table expressions.
+    lines = body.splitlines()
+    for i, line in enumerate(lines):
+        if line.startswith("--") or not line.strip():
+            continue
+        if line.upper().startswith("WITH "):
+            lines[i] = "," + line[4:]
+            return head + "\n" + "\n".join(lines)
+        break
+    return head + "\n" + body
 
 
 def all_reference_sql() -> dict[str, str]:

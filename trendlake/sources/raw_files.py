@@ -30,7 +30,7 @@ ID_KEY = {"github": "repo_id", "huggingface": "model_id", "arxiv": "paper_id"}
 
 # A path of an envelope file: <source>/<source>_<YYYY-MM-DD>.json, or a chunk of that day named
 # <source>/<source>_<YYYY-MM-DD>.<anything>.json.
-_ENVELOPE_PATH = r"^([^/]+)/\1_([0-9]{4}-[0-9]{2}-[0-9]{2})\..*json$"
+_ENVELOPE_PATH = r"^([^/]+)/\1_([0-9]{4}-[0-9]{2}-[0-9]{2})\.(.*\.)?json$"
 
 
 def read_raw_folder(spark: SparkSession, raw_root: str) -> DataFrame:
