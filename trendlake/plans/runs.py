@@ -148,49 +148,83 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold reports
 
 
-def top_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.top_repos(_silver_repos(spark, tables_dir))
+def _publish_gold(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None, run_ts) -> DataFrame:
+    """Writes a Gold table with ``gold_created_at`` (replacing it) and returns it read back.
 
+    Without ``publish`` the lazily computed table is returned and nothing is written.
+    """
+    if not publish:
+        return df
+    root = _root(spark, "gold_reports", root)
+    report = pipeline.write_gold_tables(spark, {table: df}, root, run_ts)
+    report.collect()
+    return storage.read_table(spark, storage.gold_path(root, table)).drop("gold_created_at")
+
+
+def top_repos(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """The 100 most engaging high-quality repo rows; Gold ``github_trends/top_repos``."""
+    df = gold.top_repos(_silver_repos(spark, tables_dir))
+    return _publish_gold(spark, "github_trends/top_repos", df, publish, root, run_ts)
 
-def language_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.language_stats(_silver_repos(spark, tables_dir))
 
+def language_stats(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """Per-language statistics; Gold ``github_trends/language_stats``."""
+    df = gold.language_stats(_silver_repos(spark, tables_dir))
+    return _publish_gold(spark, "github_trends/language_stats", df, publish, root, run_ts)
 
-def topic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.topic_trends(_silver_repos(spark, tables_dir))
 
+def topic_trends(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """Topic occurrences and ranks; Gold ``github_trends/topic_trends``."""
+    df = gold.topic_trends(_silver_repos(spark, tables_dir))
+    return _publish_gold(spark, "github_trends/topic_trends", df, publish, root, run_ts)
 
-def org_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.org_leaderboard(_silver_repos(spark, tables_dir))
 
+def org_leaderboard(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """The 20 organisations with the most stars; Gold ``github_trends/org_leaderboard``."""
+    df = gold.org_leaderboard(_silver_repos(spark, tables_dir))
+    return _publish_gold(spark, "github_trends/org_leaderboard", df, publish, root, run_ts)
 
-def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.top_models(_silver_models(spark, tables_dir))
 
+def top_models(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """The top models of each task; Gold ``ai_models/top_models``."""
+    df = gold.top_models(_silver_models(spark, tables_dir))
+    return _publish_gold(spark, "ai_models/top_models", df, publish, root, run_ts)
 
-def author_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.author_leaderboard(_silver_models(spark, tables_dir))
 
+def author_leaderboard(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """The 25 model authors with the most downloads; Gold ``ai_models/author_leaderboard``."""
+    df = gold.author_leaderboard(_silver_models(spark, tables_dir))
+    return _publish_gold(spark, "ai_models/author_leaderboard", df, publish, root, run_ts)
 
-def task_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.task_summary(_silver_models(spark, tables_dir))
 
+def task_summary(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """Per-task download statistics; Gold ``ai_models/pipeline_summary``."""
+    df = gold.task_summary(_silver_models(spark, tables_dir))
+    return _publish_gold(spark, "ai_models/pipeline_summary", df, publish, root, run_ts)
 
-def category_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.category_trends(_silver_papers(spark, tables_dir))
 
+def category_trends(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """Per category and date paper statistics; Gold ``research_trends/category_trends``."""
+    df = gold.category_trends(_silver_papers(spark, tables_dir))
+    return _publish_gold(spark, "research_trends/category_trends", df, publish, root, run_ts)
 
-def prolific_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.prolific_authors(_silver_papers(spark, tables_dir))
 
+def prolific_authors(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """The 50 most prolific paper authors; Gold ``research_trends/prolific_authors``."""
+    df = gold.prolific_authors(_silver_papers(spark, tables_dir))
+    return _publish_gold(spark, "research_trends/prolific_authors", df, publish, root, run_ts)
 
-def cross_disciplinary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.cross_disciplinary(_silver_papers(spark, tables_dir))
 
+def cross_disciplinary(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """Category combinations of multi-category papers; Gold ``research_trends/cross_disciplinary``."""
+    df = gold.cross_disciplinary(_silver_papers(spark, tables_dir))
+    return _publish_gold(spark, "research_trends/cross_disciplinary", df, publish, root, run_ts)
 
-def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def executive_kpis(spark: SparkSession, tables_dir: str, publish: bool = True, root: str | None = None, run_ts=None) -> DataFrame:
+    """The headline KPI row; Gold ``executive_metrics/kpis``."""
     r, m, p = _silver(spark, tables_dir)
-    return gold.executive_kpis(r, m, p)
+    return _publish_gold(spark, "executive_metrics/kpis", gold.executive_kpis(r, m, p), publish, root, run_ts)
 
 
 def topic_trends_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,59 +351,72 @@ def serving_load(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=N
     return pipeline.serving_load(spark, root, batch_date, run_ts)
 
 
-def dim_repositories(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    return serving.dim_repositories(_silver_repos(spark, tables_dir), run_ts)
+def _publish_serving(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None) -> DataFrame:
+    """Replaces a serving table as a whole and returns it read back (or ``df`` unwritten)."""
+    if not publish:
+        return df
+    path = storage.serving_path(_root(spark, "serving_reports", root), table)
+    storage.write_table(df, path)
+    return storage.read_table(spark, path)
+
+
+def dim_repositories(spark: SparkSession, tables_dir: str, run_ts=None, publish: bool = True, root: str | None = None) -> DataFrame:
+    """One row per repository from its newest Silver row; serving table ``dim_repositories``."""
+    df = serving.dim_repositories(_silver_repos(spark, tables_dir), run_ts)
+    return _publish_serving(spark, "dim_repositories", df, publish, root)
 
 
-def dim_models(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    return serving.dim_models(_silver_models(spark, tables_dir), run_ts)
+def dim_models(spark: SparkSession, tables_dir: str, run_ts=None, publish: bool = True, root: str | None = None) -> DataFrame:
+    """One row per model from its newest Silver row; serving table ``dim_models``."""
+    df = serving.dim_models(_silver_models(spark, tables_dir), run_ts)
+    return _publish_serving(spark, "dim_models", df, publish, root)
 
 
 def served_language_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.served_language_distribution(serving.conform(top_repos(spark, tables_dir), "fact_github_trends"))
+    return serving.served_language_distribution(serving.conform(top_repos(spark, tables_dir, publish=False), "fact_github_trends"))
 
 
 def serve_latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.serve_latest_kpis(serving.conform(executive_kpis(spark, tables_dir), "fact_executive_kpis"))
+    return serving.serve_latest_kpis(serving.conform(executive_kpis(spark, tables_dir, publish=False), "fact_executive_kpis"))
 
 
 def serve_top_repos(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
-    return serving.serve_top_repos(serving.conform(top_repos(spark, tables_dir), "fact_github_trends"), limit)
+    return serving.serve_top_repos(serving.conform(top_repos(spark, tables_dir, publish=False), "fact_github_trends"), limit)
 
 
 def serve_top_topics(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
-    return serving.serve_top_topics(serving.conform(topic_trends(spark, tables_dir), "fact_topic_trends"), limit)
+    return serving.serve_top_topics(serving.conform(topic_trends(spark, tables_dir, publish=False), "fact_topic_trends"), limit)
 
 
 def serve_org_leaderboard(spark: SparkSession, tables_dir: str, limit: int = 15) -> DataFrame:
-    return serving.serve_org_leaderboard(serving.conform(org_leaderboard(spark, tables_dir), "fact_org_leaderboard"), limit)
+    return serving.serve_org_leaderboard(serving.conform(org_leaderboard(spark, tables_dir, publish=False), "fact_org_leaderboard"), limit)
 
 
 def serve_top_models(spark: SparkSession, tables_dir: str, task: str | None = None, limit: int = 10) -> DataFrame:
-    return serving.serve_top_models(serving.conform(top_models(spark, tables_dir), "fact_model_metrics"), task, limit)
+    return serving.serve_top_models(serving.conform(top_models(spark, tables_dir, publish=False), "fact_model_metrics"), task, limit)
 
 
 def serve_task_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.serve_task_summary(serving.conform(task_summary(spark, tables_dir), "fact_pipeline_summary"))
+    return serving.serve_task_summary(serving.conform(task_summary(spark, tables_dir, publish=False), "fact_pipeline_summary"))
 
 
 def serve_author_leaderboard(spark: SparkSession, tables_dir: str, limit: int = 15) -> DataFrame:
     return serving.serve_author_leaderboard(
-        serving.conform(author_leaderboard(spark, tables_dir), "fact_author_leaderboard"), limit
+        serving.conform(author_leaderboard(spark, tables_dir, publish=False), "fact_author_leaderboard"), limit
     )
 
 
 def serve_research_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.serve_research_trends(serving.conform(category_trends(spark, tables_dir), "fact_research_trends"))
+    return serving.serve_research_trends(serving.conform(category_trends(spark, tables_dir, publish=False), "fact_research_trends"))
 
 
 def serve_prolific_authors(spark: SparkSession, tables_dir: str, limit: int = 15) -> DataFrame:
-    return serving.serve_prolific_authors(serving.conform(prolific_authors(spark, tables_dir), "fact_author_metrics"), limit)
+    return serving.serve_prolific_authors(serving.conform(prolific_authors(spark, tables_dir, publish=False), "fact_author_metrics"), limit)
 
 
 def serve_cross_disciplinary(spark: SparkSession, tables_dir: str, limit: int = 15) -> DataFrame:
     return serving.serve_cross_disciplinary(
-        serving.conform(cross_disciplinary(spark, tables_dir), "fact_cross_disciplinary"), limit
+        serving.conform(cross_disciplinary(spark, tables_dir, publish=False), "fact_cross_disciplinary"), limit
     )
 
 
@@ -388,8 +435,8 @@ def health_check(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 def check_serving_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables: dict[str, DataFrame | None] = dict(_facts(spark, tables_dir))
-    tables["dim_repositories"] = dim_repositories(spark, tables_dir)
-    tables["dim_models"] = dim_models(spark, tables_dir)
+    tables["dim_repositories"] = dim_repositories(spark, tables_dir, publish=False)
+    tables["dim_models"] = dim_models(spark, tables_dir, publish=False)
     return serving.check_serving_contract(spark, tables)
 
 
