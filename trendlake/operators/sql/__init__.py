@@ -24,8 +24,12 @@ def _requires(body: str) -> list[str]:
     return []
 
 
+# Files that are lists of common table expressions rather than queries.
+_FRAGMENTS = {"silver_repos", "silver_models", "silver_papers", "silver_envelopes"}
+
+
 def _is_fragment(name: str) -> bool:
-    return name.startswith("silver_")
+    return name in _FRAGMENTS
 
 
 def reference_names() -> list[str]:
