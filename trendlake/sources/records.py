@@ -49,6 +49,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads an input read as fewer partitions than the cluster has cores.
+
+    Parquet splits by row group, so a table written as one large row group is read by a single
+    task and every step up to the first shuffle would run on one core. Such an input is
+    redistributed round-robin; a large table (many files or row groups) is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One record table, read with its declared schema."""
     return spark.read.schema(RECORD_SCHEMAS[name]).parquet(table_path(tables_dir, name))
@@ -79,5 +92,9 @@ def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Envelope files as written, one row per file: path, source and the file text."""
-    return spark.read.schema(RAW_FILES).parquet(table_path(tables_dir, "raw_files"))
+    """Envelope files as written, one row per file: path, source and the file text.
+
+    Each row is a whole file whose JSON is parsed in the task that holds it, so a table read as
+    fewer partitions than cores is spread first (see ``spread``).
+    """
+    return spread(spark.read.schema(RAW_FILES).parquet(table_path(tables_dir, "raw_files")))
