@@ -160,7 +160,6 @@ def org_leaderboard(silver_repos: DataFrame, k: int = 20) -> DataFrame:
             F.sum("stars").alias("total_stars"),
             F.sum("forks").alias("total_forks"),
             F.max("stars").alias("top_repo_stars"),
-            F.sum("stars").alias("_sum"),
         )
     )
     top = top_k(orgs, k, [F.col("total_stars").desc(), F.col("organization").asc_nulls_first()])
@@ -170,7 +169,7 @@ def org_leaderboard(silver_repos: DataFrame, k: int = 20) -> DataFrame:
         "total_stars",
         "total_forks",
         "top_repo_stars",
-        round_whole_half_up(F.col("_sum"), F.col("repo_count")).alias("avg_stars"),
+        round_whole_half_up(F.col("total_stars"), F.col("repo_count")).alias("avg_stars"),
         F.col("org_rank").cast("int"),
     )
 
