@@ -491,3 +491,43 @@ def _kpi_select() -> list[Column]:
         F.col("_top_model.d").alias("top_model_downloads_val"),
         "top_research_category",
     ]
+
+
+# ---------------------------------------------------------------------------------------------
+# Trends over batch dates
+
+
+def repo_star_growth_by_day(silver_repos: DataFrame) -> DataFrame:
+    """Per repository and batch date: stars and forks gained since the repository's previous
+    batch date, and the days between the two sightings (NULL at its first sighting).
+
+    Silver holds one row per repository and date, so each window holds one repository's dates.
+    """
+    history = Window.partitionBy("repo_id").orderBy("batch_date")
+    prev_stars = F.lag("stars").over(history)
+    prev_forks = F.lag("forks").over(history)
+    prev_day = F.lag("batch_date").over(history)
+    return silver_repos.select(
+        "repo_id",
+        "full_name",
+        "batch_date",
+        "stars",
+        "forks",
+        (F.col("stars") - prev_stars).alias("star_gain"),
+        (F.col("forks") - prev_forks).alias("fork_gain"),
+        F.datediff(F.col("batch_date"), prev_day).alias("days_since_previous"),
+    )
+
+
+def model_tag_trends(silver_models: DataFrame) -> DataFrame:
+    """Occurrences of cleaned tags among high-quality models per task and batch date, with a
+    dense rank by occurrences within the (task, date)."""
+    counts = (
+        _hq(silver_models)
+        .select("pipeline_tag", "batch_date", F.explode("clean_tags").alias("tag"))
+        .groupBy("pipeline_tag", "batch_date", "tag")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    return dense_rank_by(counts, "occurrences", "tag_rank", ["pipeline_tag", "batch_date"]).select(
+        "pipeline_tag", "batch_date", "tag", "occurrences", "tag_rank"
+    )

@@ -560,3 +560,17 @@ def stream_land_payloads(spark: SparkSession, tables_dir: str, root: str | None
 
     root = _stream_root(spark, "stream_land_payloads", root)
     return land_stream.run_to_end(spark, tables_dir, root, file_glob="api_pages.parquet")
+
+
+# ---------------------------------------------------------------------------------------------
+# Trends over batch dates
+
+
+def repo_star_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars and forks each repository gained between consecutive batch dates."""
+    return gold.repo_star_growth_by_day(_silver_repos(spark, tables_dir))
+
+
+def model_tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tag occurrences of high-quality models per task and batch date, ranked."""
+    return gold.model_tag_trends(_silver_models(spark, tables_dir))
