@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL."""
+"""Comparison of Spark results with the DuckDB SQL that states them."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str, rel_tol: float = 1e-9)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a = rows_of(actual, list(actual.columns))
     e = rows_of(expected, list(expected.columns))
-    assert len(a) == len(e), f"{len(a)} rows from Spark, {len(e)} from the reference"
+    assert len(a) == len(e), f"{len(a)} rows from Spark, {len(e)} from the SQL"
     for ra, re_ in zip(a, e):
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, (float, int)):

@@ -1,10 +1,10 @@
-"""Reference SQL (DuckDB dialect) stating what the reports return, used to test them.
+"""Expected results as SQL (DuckDB dialect) stating what the reports return, used to test them.
 
 Each ``<name>.sql`` file is one query over the landed tables registered as views under their
 names (``repo_records``, ``model_records``, ``paper_records``, ``raw_files``, ``api_pages``). A
 query that builds on others names them in a ``-- requires:`` line: the Silver definitions
 (``silver_*``, which are lists of common table expressions) or other queries (which become a
-common table expression under their own name). ``reference_sql`` resolves these recursively,
+common table expression under their own name). ``expected_sql`` resolves these recursively,
 so every returned string runs on its own.
 """
 
@@ -32,8 +32,8 @@ def _is_fragment(name: str) -> bool:
     return name in _FRAGMENTS
 
 
-def reference_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
+def expected_names() -> list[str]:
+    """Names of the queries that have expected-result SQL."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
     return sorted(n for n in names if not _is_fragment(n))
 
@@ -45,7 +45,7 @@ def _collect(name: str, order: list[str]) -> None:
             order.append(dep)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The self-contained SQL of one query."""
     order: list[str] = []
     _collect(name, order)
@@ -69,5 +69,5 @@ def reference_sql(name: str) -> str:
     return head + "\n" + body
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in reference_names()}
+def all_expected_sql() -> dict[str, str]:
+    return {name: expected_sql(name) for name in expected_names()}
