@@ -420,17 +420,25 @@ def serve_cross_disciplinary(spark: SparkSession, tables_dir: str, limit: int =
     )
 
 
-def check_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """KPI freshness report (the caller fails the run on ``passed = false``)."""
-    return quality.check_freshness(_facts(spark, tables_dir)["fact_executive_kpis"], as_of)
+def _checked(report: DataFrame, fail: bool, what: str) -> DataFrame:
+    """The report; with ``fail`` a failed check raises ``CheckFailed`` after every row is known."""
+    return quality.raise_if_failed(report, what=what) if fail else report
 
 
-def check_row_floors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_row_floors(spark, _facts(spark, tables_dir))
+def check_freshness(spark: SparkSession, tables_dir: str, as_of=None, fail: bool = False) -> DataFrame:
+    """KPI freshness report; a scheduled run passes ``fail=True`` to stop on a stale table."""
+    report = quality.check_freshness(_facts(spark, tables_dir)["fact_executive_kpis"], as_of)
+    return _checked(report, fail, "KPI freshness")
 
 
-def health_check(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return quality.health_check(spark, _facts(spark, tables_dir), as_of)
+def check_row_floors(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+    """Row counts of the key facts against their floors; every breach is reported."""
+    return _checked(quality.check_row_floors(spark, _facts(spark, tables_dir)), fail, "row floors")
+
+
+def health_check(spark: SparkSession, tables_dir: str, as_of=None, fail: bool = False) -> DataFrame:
+    """Freshness and row floors in one report; with ``fail`` any failed check fails the job."""
+    return _checked(quality.health_check(spark, _facts(spark, tables_dir), as_of), fail, "health check")
 
 
 def check_serving_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,9 +472,10 @@ def check_empty_records(spark: SparkSession, tables_dir: str, from_date=quality.
     return quality.check_empty_records(spark, rec.read_raw_files(spark, tables_dir), from_date, to_date)
 
 
-def raw_gate(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
-    """Gate report for one date (default today, UTC); ``quality.raise_if_failed`` stops a run."""
-    return quality.raw_gate(spark, rec.read_raw_files(spark, tables_dir), batch_date)
+def raw_gate(spark: SparkSession, tables_dir: str, batch_date=None, fail: bool = False) -> DataFrame:
+    """Gate report for one date (default today, UTC); with ``fail`` a failed gate stops the run."""
+    report = quality.raw_gate(spark, rec.read_raw_files(spark, tables_dir), batch_date)
+    return _checked(report, fail, f"raw gate for {batch_date or quality.today_utc()}")
 
 
 def rebuild_from_raw(spark: SparkSession, tables_dir: str, run_ts=None, gate_date=None, root: str | None = None) -> DataFrame:
