@@ -8,6 +8,7 @@ so a rerun after a stop gives the same tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,9 @@ from trendlake.sources.api_pages import first_sightings, normalized_pages
 from trendlake.sources.envelopes import envelope_rows, write_envelopes
 
 
+log = logging.getLogger(__name__)
+
+
 class JobFailed(RuntimeError):
     """A job finished with at least one failed table."""
 
@@ -68,6 +72,7 @@ def silver_refresh(
             )
             rows.append((source, int(raw_obs.get["rows"]), written, "ok"))
         except Exception:  # one source failing must not stop the others
+            log.exception("Silver refresh of %s failed", source)
             rows.append((source, None, None, "failed"))
     report = _report(spark, rows, "source string, raw_rows bigint, silver_rows bigint, status string")
     if raise_on_failure and any(r[3] != "ok" for r in rows):
@@ -131,6 +136,7 @@ def write_gold_tables(
             n = storage.write_table(df.withColumn("gold_created_at", stamp), storage.gold_path(root, name))
             rows.append((name, n, "ok"))
         except Exception:  # one table failing must not stop the others
+            log.exception("Gold table %s failed", name)
             rows.append((name, None, "failed"))
     report = _report(spark, rows, "table_name string, row_count bigint, status string")
     if raise_on_failure and any(r[2] != "ok" for r in rows):
@@ -165,6 +171,7 @@ def serving_load(spark: SparkSession, root: str, batch_date=None, run_ts=None, r
             n = storage.write_table(df, storage.serving_path(root, fact))
             rows.append((fact, "ok", n))
         except Exception:  # every fact is attempted
+            log.exception("Loading %s failed", fact)
             rows.append((fact, "failed", None))
     report = _report(spark, rows, "table_name string, status string, rows bigint")
     if raise_on_failure and any(r[1] == "failed" for r in rows):
@@ -201,7 +208,12 @@ def rebuild_from_raw(
     run_ts = silver.run_timestamp(run_ts)
     if gate_date is not None:
         raise_if_failed(raw_gate(spark, files, gate_date), what=f"raw gate for {gate_date}")
-    records = {source: rawf.record_rows(files, source) for source in SILVER_BUILDERS}
+    # Each envelope is parsed once into a staging table of record texts (which also cuts the
+    # lineage of the long rebuild); the three Silver builds read their slices of it.
+    staging = storage.layer_path(root, "_staging", "envelope_records")
+    storage.write_table(rawf.staged_envelope_records(files), staging)
+    staged = storage.read_table(spark, staging)
+    records = {source: rawf.record_rows(files, source, staged) for source in SILVER_BUILDERS}
     silver_refresh(spark, records, root, run_ts)
     gold_refresh(spark, root, run_ts)
     return serving_load(spark, root, run_ts=run_ts)

@@ -129,14 +129,30 @@ def _field_exprs(fields_ddl: str) -> list[Column]:
 _FIELDS_OF_SOURCE = {"github": REPO_FIELDS, "huggingface": MODEL_FIELDS, "arxiv": PAPER_FIELDS}
 
 
-def record_rows(files: DataFrame, source: str) -> DataFrame:
+STAGED_COLUMNS = ["path", "env_source", "env_batch_date", "env_record_count", "env_ingested_at", "seq", "record_text"]
+
+
+def staged_envelope_records(files: DataFrame) -> DataFrame:
+    """The records of every readable envelope as JSON text with their envelope fields.
+
+    Writing this once lets a rebuild parse each file a single time, however many sources read it.
+    """
+    return envelope_records(files).select(*STAGED_COLUMNS)
+
+
+def record_rows(files: DataFrame, source: str, staged: DataFrame | None = None) -> DataFrame:
     """The records of one source's envelopes shaped as its record table.
 
     Columns are those of ``repo_records``, ``model_records`` or ``paper_records``: the envelope
     path as ``file_name``, the stated batch date and time, ``seq`` and the record fields, with
-    JSON numbers and booleans taken as their text and absent keys NULL.
+    JSON numbers and booleans taken as their text and absent keys NULL. With ``staged`` (the
+    output of ``staged_envelope_records``) the files are not parsed again.
     """
-    recs = envelope_records(files).where(F.col("env_source") == F.lit(source))
+    if staged is None:
+        recs = envelope_records(files)
+    else:
+        recs = staged.withColumn("record", F.try_parse_json("record_text"))
+    recs = recs.where(F.col("env_source") == F.lit(source))
     return recs.select(
         F.col("path").alias("file_name"),
         F.col("env_batch_date").alias("batch_date"),
