@@ -19,7 +19,7 @@ from trendlake.operators.quality import CheckFailed, raise_if_failed, raw_gate
 from trendlake.sources import raw_files as rawf
 from trendlake.sources import storage
 from trendlake.sources.api_pages import first_sightings, normalized_pages
-from trendlake.sources.envelopes import envelope_rows, write_envelopes
+from trendlake.sources.envelopes import DEFAULT_MAX_RECORDS, envelope_rows, write_envelopes
 
 
 log = logging.getLogger(__name__)
@@ -219,7 +219,9 @@ def rebuild_from_raw(
     return serving_load(spark, root, run_ts=run_ts)
 
 
-def land_payloads(spark: SparkSession, pages: DataFrame, raw_root: str, run_ts=None, max_records: int = 1000) -> DataFrame:
+def land_payloads(
+    spark: SparkSession, pages: DataFrame, raw_root: str, run_ts=None, max_records: int = DEFAULT_MAX_RECORDS
+) -> DataFrame:
     """Normalises pages, keeps first sightings and writes daily envelope files per source.
 
     Report: source, batch_date, record_count, file_count for each day written.
@@ -242,7 +244,7 @@ def daily_refresh(
     root: str,
     batch_date,
     run_ts=None,
-    max_records: int = 1000,
+    max_records: int = DEFAULT_MAX_RECORDS,
     existing_files: DataFrame | None = None,
 ) -> DataFrame:
     """The daily run for one date: land its pages, gate them, rebuild Silver, Gold and serving.

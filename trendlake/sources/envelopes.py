@@ -15,6 +15,7 @@ folder rather than deleting them; only the staging folder this run created is re
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ from trendlake.operators.silver import run_timestamp
 from trendlake.sources.api_pages import sighting_order
 from trendlake.sources.storage import layer_path
 
-DEFAULT_MAX_RECORDS = 1000
+# Records per envelope file: files of a few to a few tens of megabytes, each read back as one row.
+DEFAULT_MAX_RECORDS = 10000
+# Concurrent file moves; moves are metadata operations on the shared file system.
+_MOVE_THREADS = 16
 _PAGE_FIELDS = ["batch_date", "request_seq", "request_label", "page", "pos"]
 
 
@@ -106,16 +110,25 @@ def write_envelopes(spark: SparkSession, envelopes: DataFrame, raw_root: str) ->
         moves.append((p, source, day, chunk, chunks))
         days.add((source, day))
 
+    hpath = spark._jvm.org.apache.hadoop.fs.Path
+    root = raw_root.rstrip("/")
     superseded = layer_path(raw_root, "_superseded", run_id)
+    retire = []
     for source, day in sorted(days):
-        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{raw_root.rstrip('/')}/{source}/{source}_{day}.*json")
-        for old in fs.globStatus(pattern) or []:
-            target = spark._jvm.org.apache.hadoop.fs.Path(f"{superseded}/{source}/{old.getPath().getName()}")
-            fs.mkdirs(target.getParent())
-            fs.rename(old.getPath(), target)
-    for p, source, day, chunk, chunks in moves:
-        target = spark._jvm.org.apache.hadoop.fs.Path(f"{raw_root.rstrip('/')}/{envelope_name(source, day, chunk, chunks)}")
-        fs.mkdirs(target.getParent())
-        fs.rename(p, target)
+        for old in fs.globStatus(hpath(f"{root}/{source}/{source}_{day}.*json")) or []:
+            retire.append((old.getPath(), hpath(f"{superseded}/{source}/{old.getPath().getName()}")))
+    place = [(p, hpath(f"{root}/{envelope_name(source, day, chunk, chunks)}")) for p, source, day, chunk, chunks in moves]
+    for parent in {str(t.getParent()) for _, t in retire + place}:
+        fs.mkdirs(hpath(parent))
+
+    def move(pair) -> None:
+        if not fs.rename(pair[0], pair[1]):
+            raise OSError(f"could not move {pair[0]} to {pair[1]}")
+
+    # The day's old files are retired before the new ones take their names.
+    with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+        list(pool.map(move, retire))
+    with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+        list(pool.map(move, place))
     fs.delete(staging_path, True)
     return summary.select("source", F.col("batch_date").cast("date").alias("batch_date"), "record_count", "file_count")

@@ -17,7 +17,7 @@ from trendlake.operators.ranking import best_per_key
 from trendlake.sources import records as rec
 from trendlake.sources import storage
 from trendlake.sources.api_pages import entity_id, normalized_pages, sighting_order
-from trendlake.sources.envelopes import envelope_rows, write_envelopes
+from trendlake.sources.envelopes import DEFAULT_MAX_RECORDS, envelope_rows, write_envelopes
 
 
 def _state_path(root: str, source: str) -> str:
@@ -58,7 +58,7 @@ def stream_land_payloads(
     file_glob: str | None = None,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    max_records: int = 1000,
+    max_records: int = DEFAULT_MAX_RECORDS,
 ):
     """Starts the landing stream over page files in ``landing``; returns the ``StreamingQuery``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
