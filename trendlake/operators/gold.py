@@ -193,33 +193,27 @@ def top_models(silver_models: DataFrame, per_task: int = 5) -> DataFrame:
         F.col("rank_in_category") <= per_task
     )
 
-    # Rows per distinct download value, with the running count in ascending order.
+    # Global dense rank: the position of the row's value among the distinct download values.
     per_value = hq.groupBy("downloads").agg(F.count(F.lit(1)).alias("_cnt"))
-    positioned = ordered_positions(
-        per_value, [F.col("downloads").desc()], pos_col="global_rank", weight=F.col("_cnt"), cum_col="_at_least"
-    )
+    value_rank = ordered_positions(per_value.select("downloads"), [F.col("downloads").desc()], pos_col="global_rank")
     n = per_value.agg(F.sum("_cnt").alias("_n"))
 
-    # Rows with the same downloads that come earlier in (model_id asc, batch_date desc).
-    w = winners.select("model_id", "batch_date", "downloads").alias("w")
-    h = hq.select("model_id", "batch_date", "downloads").alias("h")
-    earlier_ties = (
-        w.join(h, F.col("w.downloads") == F.col("h.downloads"))
-        .where(
-            (F.col("h.model_id") < F.col("w.model_id"))
-            | ((F.col("h.model_id") == F.col("w.model_id")) & (F.col("h.batch_date") > F.col("w.batch_date")))
-        )
-        .groupBy(F.col("w.model_id").alias("model_id"), F.col("w.batch_date").alias("batch_date"))
-        .agg(F.count(F.lit(1)).alias("_ties_before"))
-    )
+    # Quartile order: the 1-based position of every high-quality row in (downloads asc,
+    # model_id asc, batch_date desc), a total order because Silver has one row per
+    # (model_id, batch_date). Range partitioning splits a heavily tied value across tasks, and
+    # no pairs of tied rows are ever formed.
+    positions = ordered_positions(
+        hq.select("model_id", "batch_date", "downloads"),
+        [F.col("downloads").asc(), F.col("model_id").asc(), F.col("batch_date").desc()],
+        pos_col="_pos",
+    ).select("model_id", "batch_date", "_pos")
 
     joined = (
-        winners.join(positioned.select("downloads", "global_rank", "_at_least", "_cnt"), "downloads")
-        .join(earlier_ties, ["model_id", "batch_date"], "left")
+        winners.join(value_rank, "downloads")
+        .join(positions, ["model_id", "batch_date"])
         .crossJoin(F.broadcast(n))
     )
-    # Position (1-based) in ascending order = rows with fewer downloads + earlier ties + 1.
-    pos = (F.col("_n") - F.col("_at_least")) + F.coalesce(F.col("_ties_before"), F.lit(0)) + F.lit(1)
+    pos = F.col("_pos")
     q = F.floor(F.col("_n") / 4)
     r = F.col("_n") % 4
     big = r * (q + 1)
