@@ -50,3 +50,10 @@ def test_best_per_key_keeps_one_row_per_key(spark):
         df.groupBy("grp").agg(F.min_by("id", F.struct(-F.col("v"), F.col("id"))).alias("id")).orderBy("grp").collect()
     )
     assert [(r.grp, r.id) for r in best] == [(r.grp, r.id) for r in expected]
+
+
+def test_null_partition_key_is_its_own_group(spark):
+    rows = [(1, None, 5), (2, None, 5), (3, None, 9), (4, "a", 1)]
+    df = spark.createDataFrame(rows, "id long, grp string, v long")
+    got = {r.id: r.r for r in dense_rank_by(df, "v", "r", partition_cols=["grp"]).collect()}
+    assert got == {1: 2, 2: 2, 3: 1, 4: 1}

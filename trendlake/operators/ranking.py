@@ -94,7 +94,9 @@ def ordered_positions(
     numbered = ranged.withColumn("_lpos", F.row_number().over(local))
     if cum_col:
         numbered = numbered.withColumn("_lcum", F.sum("_w").over(running))
-    out = numbered.join(offsets, [*partition_cols, _RP]).withColumn(pos_col, F.col("_n_off") + F.col("_lpos"))
+    out = join_null_safe(numbered, offsets, [*partition_cols, _RP]).withColumn(
+        pos_col, F.col("_n_off") + F.col("_lpos")
+    )
     if cum_col:
         out = out.withColumn(cum_col, F.col("_w_off") + F.col("_lcum"))
     return out.drop(_RP, "_w", "_lpos", "_lcum", "_n_off", "_w_off")
@@ -117,4 +119,13 @@ def dense_rank_by(
     ranks = ordered_positions(distinct_vals, [o], partition_cols, pos_col=out).withColumn(
         out, F.col(out).cast("int")
     )
-    return df.join(ranks, [*partition_cols, value], "left")
+    return join_null_safe(df, ranks, [*partition_cols, value], "left")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where NULL matches NULL (a NULL group key is a group of its own)."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_key_{c}") for c in cols], *[c for c in right.columns if c not in cols]
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in cols]
+    return left.join(renamed, cond, how).drop(*[f"_key_{c}" for c in cols])
