@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions import round_ratio_half_up, round_whole_half_up, truncated_mean
-from trendlake.operators.ranking import dense_rank_by, dense_rank_small, ordered_positions, top_k
+from trendlake.operators.ranking import dense_rank_by, dense_rank_small, join_null_safe, ordered_positions, top_k
 
 
 def _hq(df: DataFrame) -> DataFrame:
@@ -208,10 +208,8 @@ def top_models(silver_models: DataFrame, per_task: int = 5) -> DataFrame:
         pos_col="_pos",
     ).select("model_id", "batch_date", "_pos")
 
-    joined = (
-        winners.join(value_rank, "downloads")
-        .join(positions, ["model_id", "batch_date"])
-        .crossJoin(F.broadcast(n))
+    joined = join_null_safe(winners.join(value_rank, "downloads"), positions, ["model_id", "batch_date"]).crossJoin(
+        F.broadcast(n)
     )
     pos = F.col("_pos")
     q = F.floor(F.col("_n") / 4)
