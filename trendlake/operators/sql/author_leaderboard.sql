@@ -5,7 +5,7 @@ SELECT author, model_count, total_downloads, total_likes, top_model_downloads,
        CAST(round(log10(total_downloads + 1) * total_likes) AS DOUBLE) AS influence_score,
        CAST(dense_rank() OVER (ORDER BY total_downloads DESC) AS INTEGER) AS download_rank
 FROM (
-  SELECT author, count(*) AS model_count, sum(downloads) AS total_downloads, sum(likes) AS total_likes,
+  SELECT author, count(*) AS model_count, CAST(sum(downloads) AS BIGINT) AS total_downloads, CAST(sum(likes) AS BIGINT) AS total_likes,
          max(downloads) AS top_model_downloads
   FROM silver_models WHERE is_high_quality GROUP BY author
 )

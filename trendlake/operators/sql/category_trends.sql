@@ -11,7 +11,7 @@ SELECT primary_category, paper_count,
          WHEN 'CS.CL' THEN 'Computation & Language (NLP)' WHEN 'CS.CV' THEN 'Computer Vision'
          ELSE primary_category END AS category_label
 FROM (
-  SELECT primary_category, batch_date, count(*) AS paper_count, sum(author_count) AS authors,
+  SELECT primary_category, batch_date, count(*) AS paper_count, CAST(sum(author_count) AS BIGINT) AS authors,
          max(author_count) AS max_authors, count(*) FILTER (WHERE is_cross_disciplinary) AS cross_disciplinary_count
   FROM silver_papers WHERE is_high_quality GROUP BY primary_category, batch_date
 )

@@ -10,10 +10,10 @@ SELECT r.total_repos, r.total_stars, r.total_forks, r.max_repo_stars, r.unique_l
        (SELECT primary_category FROM silver_papers WHERE is_high_quality GROUP BY primary_category
           ORDER BY count(*) DESC, primary_category ASC NULLS LAST LIMIT 1) AS top_research_category,
        (SELECT max(batch_date) FROM silver_repos) AS batch_date
-FROM (SELECT count(*) AS total_repos, sum(stars) AS total_stars, sum(forks) AS total_forks, max(stars) AS max_repo_stars,
+FROM (SELECT count(*) AS total_repos, CAST(sum(stars) AS BIGINT) AS total_stars, CAST(sum(forks) AS BIGINT) AS total_forks, max(stars) AS max_repo_stars,
              count(DISTINCT language) AS unique_languages, count(DISTINCT owner_login) AS unique_owners
       FROM silver_repos WHERE is_high_quality) r,
-     (SELECT count(*) AS total_models, sum(downloads) AS total_downloads, sum(likes) AS total_likes,
+     (SELECT count(*) AS total_models, CAST(sum(downloads) AS BIGINT) AS total_downloads, CAST(sum(likes) AS BIGINT) AS total_likes,
              max(downloads) AS max_model_downloads, count(DISTINCT author) AS unique_authors,
              count(DISTINCT pipeline_tag) AS unique_pipeline_types
       FROM silver_models WHERE is_high_quality) m,

@@ -12,7 +12,7 @@ papers_day AS (
   SELECT * FROM paper_versions WHERE rn = 1 AND length(title) > 10 AND pub_year IS NOT NULL AND author_count > 0
 ),
 r AS (
-  SELECT batch_date, count(*) AS total_repos, sum(stars) AS total_stars, sum(forks) AS total_forks, max(stars) AS max_repo_stars,
+  SELECT batch_date, count(*) AS total_repos, CAST(sum(stars) AS BIGINT) AS total_stars, CAST(sum(forks) AS BIGINT) AS total_forks, max(stars) AS max_repo_stars,
          count(DISTINCT language) AS unique_languages, count(DISTINCT owner_login) AS unique_owners
   FROM silver_repos WHERE is_high_quality GROUP BY batch_date
 ),
@@ -22,7 +22,7 @@ r_top AS (
     FROM silver_repos WHERE is_high_quality) WHERE rn = 1
 ),
 m AS (
-  SELECT batch_date, count(*) AS total_models, sum(downloads) AS total_downloads, sum(likes) AS total_likes,
+  SELECT batch_date, count(*) AS total_models, CAST(sum(downloads) AS BIGINT) AS total_downloads, CAST(sum(likes) AS BIGINT) AS total_likes,
          max(downloads) AS max_model_downloads, count(DISTINCT author) AS unique_authors,
          count(DISTINCT pipeline_tag) AS unique_pipeline_types
   FROM silver_models WHERE is_high_quality GROUP BY batch_date

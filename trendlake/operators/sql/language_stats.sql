@@ -7,6 +7,6 @@ SELECT language, repo_count, avg_stars, max_stars, total_forks, total_stars,
          + sum(repo_count) OVER ()) // (2 * sum(repo_count) OVER ())) / 10000.0 AS cumulative_share
 FROM (
   SELECT language, count(*) AS repo_count, avg(stars) AS avg_stars, max(stars) AS max_stars,
-         sum(forks) AS total_forks, sum(stars) AS total_stars
+         CAST(sum(forks) AS BIGINT) AS total_forks, CAST(sum(stars) AS BIGINT) AS total_stars
   FROM silver_repos WHERE is_high_quality AND language <> 'unknown' GROUP BY language
 )

@@ -9,6 +9,6 @@ SELECT batch_date, language, repo_count, avg_stars, max_stars, total_forks, tota
          AS cumulative_share
 FROM (
   SELECT batch_date, language, count(*) AS repo_count, avg(stars) AS avg_stars, max(stars) AS max_stars,
-         sum(forks) AS total_forks, sum(stars) AS total_stars
+         CAST(sum(forks) AS BIGINT) AS total_forks, CAST(sum(stars) AS BIGINT) AS total_stars
   FROM silver_repos WHERE is_high_quality AND language <> 'unknown' GROUP BY batch_date, language
 )

@@ -5,7 +5,7 @@ SELECT pipeline_tag, batch_date, model_count, total_downloads, prev_total_downlo
 FROM (
   SELECT *, lag(total_downloads) OVER (PARTITION BY pipeline_tag ORDER BY batch_date) AS prev_total_downloads
   FROM (
-    SELECT pipeline_tag, batch_date, count(*) AS model_count, sum(downloads) AS total_downloads
+    SELECT pipeline_tag, batch_date, count(*) AS model_count, CAST(sum(downloads) AS BIGINT) AS total_downloads
     FROM silver_models WHERE is_high_quality GROUP BY pipeline_tag, batch_date
   )
 )

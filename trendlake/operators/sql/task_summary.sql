@@ -7,7 +7,7 @@ SELECT pipeline_tag, model_count, total_downloads, total_likes, total_downloads
        ((200 * 100 * total_downloads + sum(total_downloads) OVER ()) // (2 * sum(total_downloads) OVER ())) / 100.0
          AS download_share_pct
 FROM (
-  SELECT pipeline_tag, count(*) AS model_count, sum(downloads) AS total_downloads, sum(likes) AS total_likes,
+  SELECT pipeline_tag, count(*) AS model_count, CAST(sum(downloads) AS BIGINT) AS total_downloads, CAST(sum(likes) AS BIGINT) AS total_likes,
          max(downloads) AS max_downloads
   FROM silver_models WHERE is_high_quality GROUP BY pipeline_tag
 )
