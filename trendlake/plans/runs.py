@@ -151,9 +151,10 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _publish_gold(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None, run_ts) -> DataFrame:
     """Writes a Gold table with ``gold_created_at`` (replacing it) and returns it read back.
 
-    Without ``publish`` the lazily computed table is returned and nothing is written.
+    Without ``publish``, or when neither ``root`` nor ``spark.checkpoint.dir`` names a shared
+    folder to write to, the lazily computed table is returned and nothing is written.
     """
-    if not publish:
+    if not publish or (root is None and storage.checkpoint_root(spark) is None):
         return df
     root = _root(spark, "gold_reports", root)
     report = pipeline.write_gold_tables(spark, {table: df}, root, run_ts)
@@ -353,7 +354,7 @@ def serving_load(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=N
 
 def _publish_serving(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None) -> DataFrame:
     """Replaces a serving table as a whole and returns it read back (or ``df`` unwritten)."""
-    if not publish:
+    if not publish or (root is None and storage.checkpoint_root(spark) is None):
         return df
     path = storage.serving_path(_root(spark, "serving_reports", root), table)
     storage.write_table(df, path)
