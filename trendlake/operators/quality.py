@@ -24,6 +24,7 @@ class CheckFailed(RuntimeError):
 
 def raise_if_failed(report: DataFrame, passed_col: str = "passed", what: str = "check") -> DataFrame:
     """Raises ``CheckFailed`` naming the failing rows if any row has ``passed`` false."""
+    # The error message names the first 20 failing rows; the report itself keeps every row.
     failing = report.where(~F.coalesce(F.col(passed_col), F.lit(False))).limit(20).collect()
     if failing:
         raise CheckFailed(f"{what} failed: {[r.asDict() for r in failing]}")
