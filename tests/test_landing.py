@@ -46,3 +46,8 @@ def test_rerun_replaces_the_day(spark, scratch_dir):
     assert [(r.record_id, r.record_count, r.ingested_at) for r in scanned] == [("o/only", 1, "2024-01-16T06:00:00")]
     # The replaced envelopes are kept aside, not deleted.
     assert os.path.isdir(os.path.join(raw_root, "_superseded"))
+
+
+def test_missing_raw_folder_reads_as_empty(spark, scratch_dir):
+    files = rawf.read_raw_folder(spark, os.path.join(scratch_dir, "nothing-landed"))
+    assert files.count() == 0 and files.columns == ["path", "source", "body"]

@@ -14,6 +14,7 @@ kept as text, then split into one JSON string per record. Each record is parsed
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,17 @@ _ENVELOPE_PATH = r"^([^/]+)/\1_([0-9]{4}-[0-9]{2}-[0-9]{2})\.(.*\.)?json$"
 
 
 def read_raw_folder(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Envelope files under a raw folder as ``(path, source, body)`` rows, path relative to it."""
+    """Envelope files under a raw folder as ``(path, source, body)`` rows, path relative to it.
+
+    Only ``<source>/<file>.json`` is read; folders starting with ``_`` (staging, superseded
+    envelopes) are hidden from Spark's file listing. A folder that does not exist yet reads as
+    no files.
+    """
     root = raw_root.rstrip("/")
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    try:
+        files = spark.read.option("wholetext", True).text(f"{root}/*/*.json")
+    except AnalysisException:
+        return spark.createDataFrame([], "path string, source string, body string")
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, r"([^/]+/[^/]+\.json)$", 1)
     return files.select(rel.alias("path"), F.regexp_extract(rel, r"^([^/]+)/", 1).alias("source"), F.col("value").alias("body"))
