@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from trendlake.sources.storage import checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,9 +24,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    # A shared folder for checkpoints and written tables, only where the session names none.
+    if checkpoint_root(session) is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

@@ -21,6 +21,7 @@ WRITING_JOBS = {
     "silver_day_replace",
     "land_payloads",
     "stream_land_payloads",
+    "rebuild_from_raw",
 }
 
 CASES = [

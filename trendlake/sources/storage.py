@@ -24,7 +24,11 @@ SOURCES = ("github", "huggingface", "arxiv")
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    for getter in (lambda: spark.conf.get("spark.checkpoint.dir", None), lambda: spark.sparkContext.getConf().get("spark.checkpoint.dir")):
+    for getter in (
+        lambda: spark.conf.get("spark.checkpoint.dir", None),
+        lambda: spark.sparkContext.getConf().get("spark.checkpoint.dir"),
+        lambda: spark.sparkContext.getCheckpointDir(),
+    ):
         try:
             value = getter()
         except Exception:
