@@ -22,6 +22,7 @@ WRITING_JOBS = {
     "land_payloads",
     "stream_land_payloads",
     "rebuild_from_raw",
+    "gold_refresh_for_date",
 }
 
 CASES = [

@@ -25,7 +25,7 @@ def _requires(body: str) -> list[str]:
 
 
 # Files that are lists of common table expressions rather than queries.
-_FRAGMENTS = {"silver_repos", "silver_models", "silver_papers", "silver_envelopes", "raw_records"}
+_FRAGMENTS = {"silver_repos", "silver_models", "silver_papers", "silver_envelopes", "raw_records", "for_date_records"}
 
 
 def _is_fragment(name: str) -> bool:
