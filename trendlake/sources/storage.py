@@ -14,6 +14,8 @@ are taken with ``DataFrame.observe`` during the write instead of a second pass o
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,14 +40,25 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
-    """The warehouse root: the given folder, else ``<spark.checkpoint.dir>/trendlake``."""
-    if root:
-        return root
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``.
+
+    Where it is not set, a session on a single machine (``local[...]``) gets a new temporary
+    folder, kept for the session; on a cluster, where executors have disks of their own, this
+    raises.
+    """
     base = checkpoint_root(spark)
-    if not base:
-        raise ValueError("no warehouse root given and spark.checkpoint.dir is not set")
-    return f"{base.rstrip('/')}/trendlake"
+    if base:
+        return base
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trendlake-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
+    """The warehouse root: the given folder, else ``trendlake`` in the shared folder."""
+    return root or f"{shared_root(spark).rstrip('/')}/trendlake"
 
 
 def layer_path(root: str, *parts: str) -> str:
