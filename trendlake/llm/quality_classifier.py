@@ -33,7 +33,7 @@ class QualityModel:
     center: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
-    values: np.ndarray  # ridge values at which the calibrated score changes
+    values: np.ndarray  # ridge values between which the calibrated score is a straight line
     scores: np.ndarray
 
     def score(self, x: np.ndarray) -> np.ndarray:
@@ -56,17 +56,22 @@ def _matrix(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
 
 
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nondecreasing step means closest to ``y`` in order of ``x``, by pooling violators."""
-    order = np.argsort(x, kind="stable")
-    blocks: list[list[float]] = []  # sum of x, sum of y, rows
-    for a, b in zip(x[order], y[order]):
-        blocks.append([a, b, 1.0])
-        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
-            last = blocks.pop()
-            blocks[-1] = [p + q for p, q in zip(blocks[-1], last)]
-    sums = np.array(blocks)
+    """The nondecreasing steps closest to ``y`` in order of ``x``, by pooling violators.
+
+    Returns both ends of each step and its height twice, to be joined by straight lines.
+    """
+    values, group = np.unique(x, return_inverse=True)
+    blocks: list[tuple[float, float, float, float]] = []  # lowest and highest x, sum of y, rows
+    for at, total, rows in zip(values, np.bincount(group, y), np.bincount(group)):
+        low = at
+        while blocks and blocks[-1][2] * rows >= total * blocks[-1][3]:
+            low, _, more, n = blocks.pop()
+            total, rows = total + more, rows + n
+        blocks.append((low, at, total, rows))
+    found = np.array(blocks)
     # One more row of each label keeps small blocks off 0 and 1.
-    return sums[:, 0] / sums[:, 2], np.maximum.accumulate((sums[:, 1] + y.mean()) / (sums[:, 2] + 1))
+    heights = np.maximum.accumulate((found[:, 2] + y.mean()) / (found[:, 3] + 1))
+    return found[:, :2].ravel(), np.repeat(heights, 2)
 
 
 def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel | None:

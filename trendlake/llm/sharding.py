@@ -3,7 +3,7 @@
 Vector bin packing: each group of texts has three sizes, and it goes to the shard where the dot
 product of these sizes with the room left is highest, large groups first. Small groups are packed
 in bundles, whose number depends on the shards and not on the data, so the packing itself is a short
-computation however large the corpus is. A group too large for one bundle's share is cut in slices.
+computation however large the corpus is. Only a group too large for a whole shard is cut in slices.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Returns ``doc_id``, ``size`` (UTF-8 bytes and one separator), ``tokens`` (words and one end),
     ``text_crc32``, ``law`` (``bytes``: shards have near equal sizes), ``shard``, ``slot`` (from 0,
     without gaps) and ``grown_shard`` (null: adding a shard deals all documents anew). Equal texts
-    share a shard unless they make up more than one bundle's share of the corpus. A null text counts
+    share a shard unless they make up more than a shard's share of the corpus. A null text counts
     as empty. Reruns agree.
     """
     text = F.coalesce("text", F.lit(""))
@@ -57,7 +57,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     total = rows.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
     share = F.greatest(*[F.sum(c) / float(max(t or 0, 1)) for c, t in zip(("size", "tokens"), total)], F.count("*") / float(max(total[2], 1)))
     # Shares sum up to at most 3, so there are at most 3 * bundles large groups.
-    large = rows.groupBy("_text").agg(F.ceil(share * bundles).alias("_slices")).where(F.col("_slices") > 1)
+    groups = rows.groupBy("_text").agg(share.alias("_share")).where(F.col("_share") * bundles > 1)
+    large = groups.select("_text", F.ceil(F.col("_share") * shards).alias("_slices"))
     dealt = rows.join(F.broadcast(large), "_text", "left").withColumn(
         "_bundle",
         F.when(F.col("_slices").isNull(), F.pmod("_text", F.lit(bundles))).otherwise(

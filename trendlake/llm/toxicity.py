@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from trendlake.llm.quality_classifier import isotonic
 from trendlake.llm.scratch import written
 from trendlake.llm.training import held_out, training_rows
-from trendlake.llm.words import LETTERS, row_of, slices
+from trendlake.llm.words import LETTERS, Texts, mix, row_of, slices, windows
 
+#: Bytes of a word's beginnings that count as tokens beside the word, for inflected and compound forms.
+STEMS = (4, 5, 6, 7, 8)
+#: Training documents that share the lowest hash of their passages of COPIED words, for one of so many
+#: hash functions, count as copies: only one of them is learned from.
+COPIED, COPY_HASHES = 4, 4
 #: Weight of the prior, in documents.
 PRIOR = 20.0
-#: Log-odds count only if they are this many standard errors above zero.
-LEAST_Z = 4.0
+#: Log-odds count only if the signed root of their likelihood ratio statistic is this high.
+LEAST_ROOT = 5.0
 #: Cost of a word without evidence.
 DRIFT = 0.1
 #: Chance, within one text of harmless words, below which a segment is significant.
@@ -69,15 +75,26 @@ def maximal_segments(at: list[int], gain: list[float], drift: float = DRIFT) ->
     return [(b, e, high - low) for b, e, low, high in found]
 
 
+def _tokens(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and their beginnings, the word that each belongs to, and the words before each row."""
+    begin, end, before = part.spans(LETTERS)
+    hashes, words = [part.hashes(begin, end, fold_case=True)], [np.arange(len(begin))]
+    for size in STEMS:
+        longer = np.flatnonzero(end - begin > size)
+        hashes.append(part.hashes(begin[longer], begin[longer] + size, fold_case=True))
+        words.append(longer)
+    return np.concatenate(hashes), np.concatenate(words), before
+
+
 def _word_counts(rows: DataFrame) -> DataFrame:
-    """For each word the toxic and other training documents with it."""
+    """For each word or beginning of words the toxic and other training documents with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False)
             for part in slices(batch.column(0)):
-                hashes, before = part.words(LETTERS, fold_case=True)
-                row = row_of(before)
+                hashes, words, before = _tokens(part)
+                row = row_of(before)[words]
                 order = np.lexsort((row, hashes))
                 h, r = hashes[order], row[order]
                 new = np.ones(len(h), bool)
@@ -94,6 +111,32 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of one document of each group of copies with the same label.
+
+    Otherwise the words of a text that was copied often would look like evidence.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(2)):
+                hashes, before = part.words(LETTERS, fold_case=True)
+                found, at = windows(hashes, before, COPIED)
+                first = np.searchsorted(row_of(before)[at], np.arange(len(part) + 1))
+                filled = np.flatnonzero(np.diff(first))
+                lowest = [np.minimum.reduceat(mix(found + np.uint64(k)), first[filled]) if len(filled) else found for k in range(COPY_HASHES)]
+                place = pa.array(np.repeat(part.first + filled, COPY_HASHES))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(place), batch.column(1).take(place), pa.array(np.column_stack(lowest).ravel().view(np.int64))], ["doc_id", "label", "passage"]
+                )
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    signed = rows.select("doc_id", "label", "text").mapInArrow(sign, f"doc_id {kind}, label int, passage long")
+    lowest = signed.groupBy("label", "passage").agg(F.min("doc_id").alias("first"), F.collect_set("doc_id").alias("all"))
+    copies = lowest.where(F.size("all") > 1).select(F.explode(F.array_remove("all", F.col("first"))).alias("doc_id")).distinct()
+    return rows.select("doc_id", "label").join(copies, "doc_id", "left_anti")
+
+
 def fit_toxicity(rows: DataFrame) -> ToxicityModel | None:
     """Learns word evidence from ``text`` and ``label`` (1: toxic); None without both labels."""
     sizes = rows.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other")).first()
@@ -103,11 +146,17 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel | None:
     prior = PRIOR * (F.col("toxic") + F.col("other")) / (n1 + n0)
     a, b = F.col("toxic") + prior, F.col("other") + prior
     odds = F.log(a / (n1 + PRIOR - a)) - F.log(b / (n0 + PRIOR - b))
+    every = (F.col("toxic") + F.col("other")) / (n1 + n0)
+
+    def surprise(seen: str, expected: F.Column) -> F.Column:
+        return F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / expected)).otherwise(0.0)
+
+    root = F.sqrt(2 * (surprise("toxic", every * n1) + surprise("other", every * n0)))
     evidence = (
         _word_counts(rows)
         .where((F.col("toxic") > 1) & (a < n1 + PRIOR) & (b < n0 + PRIOR))
-        .select("word", "other", odds.alias("odds"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
-        .where(F.col("z") >= LEAST_Z)
+        .select("word", "other", odds.alias("odds"), root.alias("root"))
+        .where((F.col("odds") > 0) & (F.col("root") >= LEAST_ROOT))
         .toPandas()  # at most a few words for each toxic training document
     )
     words = evidence["word"].to_numpy(np.int64).view(np.uint64)
@@ -131,14 +180,17 @@ def _segments(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             n_words, passages = [], []
             for part in slices(batch.column(1)):
-                hashes, before = part.words(LETTERS, fold_case=True)
+                hashes, words, before = _tokens(part)
                 lists: list[list[dict]] = [[] for _ in range(len(part))]
                 if len(model.words):
                     place = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-                    hit = np.flatnonzero(model.words[place] == hashes)
-                    odds, row = model.log_odds[place[hit]], row_of(before)[hit]
+                    known = np.flatnonzero(model.words[place] == hashes)
+                    best = np.zeros(before[-1])  # of a word and its beginnings
+                    np.maximum.at(best, words[known], model.log_odds[place[known]])
+                    hit = np.flatnonzero(best)
+                    odds, row = best[hit], row_of(before)[hit]
                     for r in np.unique(row):
-                        own = row == r if len(hit) < 64 else slice(*np.searchsorted(row, [r, r + 1]))
+                        own = slice(*np.searchsorted(row, [r, r + 1]))
                         size = before[r + 1] - before[r]
                         for b, e, score in maximal_segments((hit[own] - before[r]).tolist(), odds[own].tolist()):
                             chance = np.log(model.rate * size) - model.scale * score
@@ -163,7 +215,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows get equal scores. Without labels of both kinds every score is 0.
     """
     known = F.broadcast(training_rows(labels, "toxic"))
-    model = fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    single = written(without_copies(docs.select("doc_id", "text").join(known, "doc_id")), "toxicity-training")
+    model = fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(single), "doc_id"))
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0)
     found = written(_segments(docs, model or nothing), "toxic-segments")
     # Evidence of a text: how far its segments together are beyond chance.
@@ -173,12 +226,12 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if model:
         seen = found.join(known, "doc_id").select("evidence", "label").toPandas()
         values, scores = isotonic(seen["evidence"].to_numpy(), seen["label"].to_numpy(float))
-    step = F.lit(float(scores[0]))
-    for k in range(1, len(values)):  # straight lines between the calibrated points
-        rise = (scores[k] - scores[k - 1]) / max(values[k] - values[k - 1], 1e-12)
-        line = F.lit(float(scores[k - 1])) + (F.col("evidence") - float(values[k - 1])) * float(rise)
-        step = F.when(F.col("evidence") > float(values[k - 1]), F.least(line, F.lit(float(scores[k])))).otherwise(step)
-    return found.withColumn("score", step).select(
+
+    @F.pandas_udf("double")
+    def calibrated(evidence: pd.Series) -> pd.Series:
+        return pd.Series(np.interp(evidence, values, scores))
+
+    return found.withColumn("score", calibrated("evidence")).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",
