@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Exact ``floor(a / b)`` for a non-negative ``a`` and a positive ``b`` (64-bit integers)."""
-    a = a.cast("bigint")
-    b = b.cast("bigint")
-    exact_multiple = (a - a % b).cast("decimal(38,0)")
-    return (exact_multiple / b.cast("decimal(38,0)")).cast("bigint")
+    """Exact ``floor(a / b)`` for a non-negative ``a`` and a positive ``b`` (whole numbers)."""
+    a = a.cast("decimal(38,0)")
+    b = b.cast("decimal(38,0)")
+    return ((a - a % b).cast("decimal(38,0)") / b).cast("decimal(38,0)")
 
 
 def round_ratio_half_up(num: Column, den: Column, places: int, scale: int = 1) -> Column:
@@ -25,8 +24,9 @@ def round_ratio_half_up(num: Column, den: Column, places: int, scale: int = 1) -
     ``num`` and ``den`` must be non-negative integer columns.
     """
     factor = 10**places
-    d = den.cast("bigint")
-    n = num.cast("bigint") * F.lit(2 * scale * factor)
+    d = den.cast("decimal(20,0)")
+    # 64 bits are too few for the scaled total of a large group.
+    n = num.cast("decimal(20,0)") * F.lit(2 * scale * factor)
     return F.when(d > 0, int_div(n + d, d * F.lit(2)).cast("double") / F.lit(float(factor)))
 
 
@@ -39,5 +39,5 @@ def truncated_mean(total: Column, count: Column) -> Column:
     """``total / count`` truncated toward zero, as a bigint; NULL when ``count`` is 0."""
     t = total.cast("bigint")
     c = count.cast("bigint")
-    q = int_div(F.abs(t), c)
+    q = int_div(F.abs(t), c).cast("bigint")
     return F.when(c > 0, F.when(t < 0, -q).otherwise(q))

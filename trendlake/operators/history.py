@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.gold import _model_kpis, _repo_kpis
-from trendlake.operators.ranking import best_per_key
+from trendlake.operators.ranking import best_per_key, join_null_safe
 from trendlake.operators.silver import paper_version_order, prepare_papers
 
 _ZERO_COUNTS = [
@@ -99,7 +99,7 @@ def paper_kpis_by_day(paper_records: DataFrame, days: DataFrame) -> DataFrame:
         )
     )
     categories = per_category.select("category").distinct()
-    cat_grid = categories.crossJoin(grid).join(per_category, ["category", "batch_date"], "left")
+    cat_grid = join_null_safe(categories.crossJoin(grid), per_category, ["category", "batch_date"], "left")
     by_cat = Window.partitionBy("category").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cat_running = cat_grid.select("category", "batch_date", F.sum(F.coalesce("d", F.lit(0))).over(by_cat).alias("n")).where(
         F.col("n") > 0

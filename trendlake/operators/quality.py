@@ -113,16 +113,16 @@ def _grid(spark: SparkSession, from_date, to_date, sources: Sequence[str] = SOUR
     return src.crossJoin(spark.range(1).select(days.alias("batch_date")))
 
 
-def _files_by_set(files: DataFrame) -> DataFrame:
+def _files_by_set(files: DataFrame, from_date, to_date) -> DataFrame:
+    """Parsed envelopes of the dates in the range; the others are left out unparsed, by their paths."""
     src, day = envelope_set_key(F.col("path"))
-    return parse_envelopes(files).select("*", src.alias("_set_source"), day.alias("_set_date")).where(
-        F.col("_set_source").isNotNull() & F.col("_set_date").isNotNull()
-    )
+    in_range = files.where(src.isNotNull() & day.between(F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")))
+    return parse_envelopes(in_range).select("*", src.alias("_set_source"), day.alias("_set_date"))
 
 
-def _set_summary(files: DataFrame) -> DataFrame:
+def _set_summary(files: DataFrame, from_date, to_date) -> DataFrame:
     """Per (source, date) envelope set: file count, readability and record statistics."""
-    per_file = _files_by_set(files)
+    per_file = _files_by_set(files, from_date, to_date)
     return per_file.groupBy(F.col("_set_source").alias("source"), F.col("_set_date").alias("batch_date")).agg(
         F.count(F.lit(1)).alias("file_count"),
         F.bool_and("readable").alias("_all_readable"),
@@ -137,7 +137,7 @@ def _set_summary(files: DataFrame) -> DataFrame:
 
 def check_raw_readable(spark: SparkSession, files: DataFrame, from_date=DEFAULT_FROM, to_date=DEFAULT_TO) -> DataFrame:
     """Per source and date of the range: the envelope files exist and all parse as JSON objects."""
-    sets = _set_summary(files)
+    sets = _set_summary(files, from_date, to_date)
     found = F.coalesce(F.col("file_count"), F.lit(0)).cast("bigint")
     readable = (found > 0) & F.coalesce(F.col("_all_readable"), F.lit(False))
     return (
@@ -160,7 +160,7 @@ def _min_records(source: Column) -> Column:
 
 
 def _readable_sets(spark: SparkSession, files: DataFrame, from_date, to_date) -> DataFrame:
-    sets = _set_summary(files).where(F.col("_all_readable"))
+    sets = _set_summary(files, from_date, to_date).where(F.col("_all_readable"))
     grid = _grid(spark, from_date, to_date)
     return grid.join(sets, ["source", "batch_date"])
 
@@ -195,7 +195,7 @@ def check_required_keys(spark: SparkSession, files: DataFrame, from_date=DEFAULT
     """
     sets = _readable_sets(spark, files, from_date, to_date).where(F.col("n_records") > 0)
     per_record = (
-        _files_by_set(files)
+        _files_by_set(files, from_date, to_date)
         .where(F.col("readable"))
         .select(F.col("_set_source").alias("source"), F.col("_set_date").alias("batch_date"), F.explode("record_texts").alias("r"))
         .groupBy("source", "batch_date")
@@ -234,7 +234,7 @@ def check_empty_records(spark: SparkSession, files: DataFrame, from_date=DEFAULT
     """Per readable (source, date): records whose values are all empty. A warning only."""
     sets = _readable_sets(spark, files, from_date, to_date)
     per_set = (
-        _files_by_set(files)
+        _files_by_set(files, from_date, to_date)
         .where(F.col("readable"))
         .select(F.col("_set_source").alias("source"), F.col("_set_date").alias("batch_date"), F.explode("record_texts").alias("r"))
         .groupBy("source", "batch_date")

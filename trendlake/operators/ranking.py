@@ -4,8 +4,8 @@ A window with no ``partitionBy`` moves every row into one task, which is fine fo
 aggregated rows and fatal for a large table. The helpers here give exact global positions,
 dense ranks and running sums without such a window:
 
-* ``ordered_positions`` range-partitions the input on the sort key, numbers rows inside each
-  range partition, and adds the sizes of the partitions before it. Only one row per range
+* ``ordered_positions`` range-partitions the input on the sort key, writes it to the shared
+  checkpoint folder, numbers rows inside each range partition, and adds the sizes of the partitions before it. Only one row per range
   partition ever meets in a single task.
 * ``dense_rank_by`` ranks the *distinct* values of a column that way and joins the ranks back.
 * ``top_k`` is a sort-and-limit, which Spark runs as a per-partition top-k followed by a merge
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.sources.storage import shared_root
+
 _RP = "_range_part"
 
 
@@ -71,9 +73,11 @@ def ordered_positions(
     """
     part_cols = [F.col(c) for c in partition_cols]
     w_val = weight if weight is not None else F.lit(1)
+    shared_root(df.sparkSession)  # where checkpoints go
+    # Read twice below. Each computation would sample range bounds of its own, so it is written once.
     ranged = df.repartitionByRange(_range_partitions(df), *part_cols, *order).withColumn(
         _RP, F.spark_partition_id()
-    ).withColumn("_w", w_val.cast("bigint"))
+    ).withColumn("_w", w_val.cast("bigint")).checkpoint()
 
     sizes = ranged.groupBy(*partition_cols, _RP).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_wsum")

@@ -151,10 +151,10 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _publish_gold(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None, run_ts) -> DataFrame:
     """Writes a Gold table with ``gold_created_at`` (replacing it) and returns it read back.
 
-    Without ``publish``, or when neither ``root`` nor ``spark.checkpoint.dir`` names a shared
-    folder to write to, the lazily computed table is returned and nothing is written.
+    Without ``publish`` the lazily computed table is returned and nothing is written. On a cluster
+    where neither ``root`` nor ``spark.checkpoint.dir`` names a shared folder, this raises.
     """
-    if not publish or (root is None and storage.checkpoint_root(spark) is None):
+    if not publish:
         return df
     root = _root(spark, "gold_reports", root)
     report = pipeline.write_gold_tables(spark, {table: df}, root, run_ts)
@@ -353,8 +353,8 @@ def serving_load(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=N
 
 
 def _publish_serving(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None) -> DataFrame:
-    """Replaces a serving table as a whole and returns it read back (or ``df`` unwritten)."""
-    if not publish or (root is None and storage.checkpoint_root(spark) is None):
+    """Replaces a serving table as a whole and returns it read back (``df`` without ``publish``)."""
+    if not publish:
         return df
     path = storage.serving_path(_root(spark, "serving_reports", root), table)
     storage.write_table(df, path)
@@ -508,25 +508,15 @@ def land_payloads(spark: SparkSession, tables_dir: str, run_ts=None, root: str |
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=None, root: str | None = None) -> DataFrame:
-    """The daily run for one date (default: the newest page date) over the given envelopes."""
+    """The daily run for one date (default: the newest of the daily pages) over the given envelopes.
+
+    The date's pages are those of both page tables, taken as one.
+    """
     root = _root(spark, "daily_refresh", root)
-    pages = rec.read_api_pages(spark, tables_dir)
-    files = rec.read_raw_files(spark, tables_dir)
-    day = batch_date if batch_date is not None else _best_covered_day(pages, files)
-    return pipeline.daily_refresh(spark, pages, root, day, run_ts, existing_files=files)
-
-
-def _best_covered_day(pages: DataFrame, files: DataFrame):
-    """The newest page date on which the most sources have pages or envelope files."""
-    from trendlake.sources.raw_files import envelope_set_key
-
-    src, day = envelope_set_key(F.col("path"))
-    envelope_days = files.select(src.alias("source"), day.alias("batch_date")).where(F.col("batch_date").isNotNull())
-    page_days = pages.select("source", "batch_date")
-    covered = page_days.unionByName(envelope_days).groupBy("batch_date").agg(F.count_distinct("source").alias("n"))
-    page_dates = page_days.select("batch_date").distinct()
-    best = covered.join(page_dates, "batch_date").orderBy(F.col("n").desc(), F.col("batch_date").desc()).first()
-    return best["batch_date"] if best else None
+    daily = rec.read_daily_pages(spark, tables_dir)
+    pages = rec.read_api_pages(spark, tables_dir).withColumn("request_seq", F.col("request_seq").cast("bigint")).unionByName(daily)
+    day = batch_date if batch_date is not None else daily.agg(F.max("batch_date")).first()[0]
+    return pipeline.daily_refresh(spark, pages, root, day, run_ts, existing_files=rec.read_raw_files(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import best_per_key
+from trendlake.sources.json_body import is_one_value
 
 PAGE_COLUMNS = ["batch_date", "request_seq", "page"]
 
@@ -35,10 +36,10 @@ def _items(pages: DataFrame, source: str, object_body: bool) -> DataFrame:
     body = F.col("body")
     if object_body:
         env = F.from_json(body, "items string, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
-        valid = env.isNotNull() & env["_corrupt"].isNull() & F.rtrim(body).endswith("}")
+        valid = is_one_value(body, "{")
         items = F.from_json(env["items"], "array<string>")
     else:
-        valid = F.ltrim(body).startswith("[") & F.rtrim(body).endswith("]")
+        valid = is_one_value(body, "[")
         items = F.from_json(body, "array<string>")
     return (
         pages.where(F.col("source") == F.lit(source))

@@ -85,21 +85,18 @@ def write_envelopes(spark: SparkSession, envelopes: DataFrame, raw_root: str) ->
     """
     run_id = uuid.uuid4().hex[:12]
     staging = layer_path(raw_root, "_staging", run_id)
-    summary = (
-        envelopes.groupBy("source", "batch_date")
-        .agg(F.sum("record_count").alias("record_count"), F.count(F.lit(1)).cast("int").alias("file_count"))
-    )
-    envelopes.select("source", "batch_date", "chunk", "chunks", "body").repartition(
+    envelopes.select("source", "batch_date", "chunk", "chunks", "record_count", "body").repartition(
         "source", "batch_date", "chunk"
-    ).write.mode("errorifexists").partitionBy("source", "batch_date", "chunk", "chunks").text(staging)
+    ).write.mode("errorifexists").partitionBy("source", "batch_date", "chunk", "chunks", "record_count").text(staging)
 
     fs, staging_path = _fs(spark, staging)
-    written = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/source=*/batch_date=*/chunk=*/chunks=*/part-*"))
+    written = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/source=*/batch_date=*/chunk=*/chunks=*/record_count=*/part-*"))
     moves = []
-    days = set()
+    days: dict[tuple[str, str], list[int]] = {}  # records and files
     for status in written:
         p = status.getPath()
-        chunks_dir = p.getParent()
+        count_dir = p.getParent()
+        chunks_dir = count_dir.getParent()
         chunk_dir = chunks_dir.getParent()
         day_dir = chunk_dir.getParent()
         src_dir = day_dir.getParent()
@@ -108,7 +105,9 @@ def write_envelopes(spark: SparkSession, envelopes: DataFrame, raw_root: str) ->
         chunk = int(chunk_dir.getName().split("=", 1)[1])
         chunks = int(chunks_dir.getName().split("=", 1)[1])
         moves.append((p, source, day, chunk, chunks))
-        days.add((source, day))
+        own = days.setdefault((source, day), [0, 0])
+        own[0] += int(count_dir.getName().split("=", 1)[1])
+        own[1] += 1
 
     hpath = spark._jvm.org.apache.hadoop.fs.Path
     root = raw_root.rstrip("/")
@@ -131,4 +130,7 @@ def write_envelopes(spark: SparkSession, envelopes: DataFrame, raw_root: str) ->
     with ThreadPoolExecutor(_MOVE_THREADS) as pool:
         list(pool.map(move, place))
     fs.delete(staging_path, True)
-    return summary.select("source", F.col("batch_date").cast("date").alias("batch_date"), "record_count", "file_count")
+    report = [(source, day, *counts) for (source, day), counts in sorted(days.items())]
+    return spark.createDataFrame(report, "source string, day string, record_count bigint, file_count int").select(
+        "source", F.col("day").cast("date").alias("batch_date"), "record_count", "file_count"
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions import parse_date
+from trendlake.sources.json_body import is_one_value
 from trendlake.sources.records import MODEL_FIELDS, PAPER_FIELDS, REPO_FIELDS
 
 _ENVELOPE_SCHEMA = (
@@ -67,12 +68,7 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("body"), _ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = files.withColumn("_env", env)
-    readable = (
-        F.col("body").isNotNull()
-        & F.col("_env").isNotNull()
-        & F.col("_env._corrupt").isNull()
-        & F.rtrim(F.col("body")).endswith("}")
-    )
+    readable = is_one_value(F.col("body"), "{")
     records = F.from_json(F.col("_env.records"), "array<string>")
     return parsed.select(
         "*",
@@ -121,18 +117,12 @@ def raw_scan(files: DataFrame) -> DataFrame:
     )
 
 
-def _field_exprs(fields_ddl: str) -> list[Column]:
-    """Typed record fields from the variant: scalars as their JSON text, lists of text."""
-    cols = []
-    for item in fields_ddl.split(", "):
-        name, typ = item.split(" ", 1)
-        if typ.startswith("array"):
-            cols.append(F.try_variant_get("record", f"$.{name}", "array<string>").alias(name))
-        elif typ == "bigint":
-            cols.append(F.try_variant_get("record", f"$.{name}", "bigint").alias(name))
-        else:
-            cols.append(F.try_variant_get("record", f"$.{name}", "string").alias(name))
-    return cols
+def _fields(record_text: Column, fields_ddl: str) -> list[Column]:
+    """Record fields as written: numbers and booleans as their text, lists as lists of text."""
+    names = [item.split(" ", 1) for item in fields_ddl.split(", ")]
+    as_text = ", ".join(f"{name} {kind if kind.startswith('array') else 'string'}" for name, kind in names)
+    record = F.from_json(record_text, as_text)
+    return [(record[name].try_cast("bigint") if kind == "bigint" else record[name]).alias(name) for name, kind in names]
 
 
 _FIELDS_OF_SOURCE = {"github": REPO_FIELDS, "huggingface": MODEL_FIELDS, "arxiv": PAPER_FIELDS}
@@ -157,10 +147,7 @@ def record_rows(files: DataFrame, source: str, staged: DataFrame | None = None)
     JSON numbers and booleans taken as their text and absent keys NULL. With ``staged`` (the
     output of ``staged_envelope_records``) the files are not parsed again.
     """
-    if staged is None:
-        recs = envelope_records(files)
-    else:
-        recs = staged.withColumn("record", F.try_parse_json("record_text"))
+    recs = envelope_records(files) if staged is None else staged
     recs = recs.where(F.col("env_source") == F.lit(source))
     return recs.select(
         F.col("path").alias("file_name"),
@@ -168,5 +155,5 @@ def record_rows(files: DataFrame, source: str, staged: DataFrame | None = None)
         F.col("env_ingested_at").alias("ingested_at"),
         F.col("env_record_count").alias("record_count"),
         F.col("seq").cast("int").alias("seq"),
-        *_field_exprs(_FIELDS_OF_SOURCE[source]),
+        *_fields(F.col("record_text"), _FIELDS_OF_SOURCE[source]),
     )

@@ -10,6 +10,7 @@ file from failing the job, and lets Parquet prune the columns a query does not u
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ENVELOPE_COLUMNS = "file_name string, batch_date string, ingested_at string, record_count bigint, seq int"
 
@@ -91,6 +92,12 @@ def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(API_PAGES).parquet(table_path(tables_dir, "api_pages"))
 
 
+def read_daily_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed API response pages of whole days, shaped like those of ``read_api_pages``."""
+    pages = spark.read.parquet(table_path(tables_dir, "daily_pages"))
+    return pages.select(*[F.col(f.name).cast("bigint" if f.name == "request_seq" else f.dataType).alias(f.name) for f in read_api_pages(spark, tables_dir).schema])
+
+
 def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelope files as written, one row per file: path, source and the file text.
 
