@@ -34,6 +34,20 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert _same_parts(found, _roots({n for pair in links for n in pair}, links))
 
 
+def test_components_of_links_in_many_partitions(spark):
+    draw = random.Random(2)
+    links = [(i, i + 1) for i in range(0, 200)] + [(1000, i) for i in range(1001, 1200)] + [(draw.randint(2000, 2400), draw.randint(2000, 2400)) for _ in range(300)]
+    links += [(5000, 5000), (3, 3)]
+    held = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # a partition per file
+    try:
+        found = {r["node"]: r["component"] for r in components(table(spark, links, "a long, b long").repartition(40)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", held)
+    links = [(a, b) for a, b in links if a != b]
+    assert _same_parts(found, _roots({n for pair in links for n in pair}, links))
+
+
 def _shingles(text: str) -> set:
     words = text.split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}

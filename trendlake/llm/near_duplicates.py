@@ -11,6 +11,7 @@ further rounds, until a round finds no new link. Equal texts are one node throug
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -212,7 +213,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         "candidate-texts",
     )
     members = members.select("band", "node")
-    links, classes, step = None, None, 0
+    classes, step = None, 0
     while True:
         placed = members.withColumn("part", F.col("node"))
         if classes is not None:
@@ -231,8 +232,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         new = written(_similar(pairs, texts, idf, least), "similar-pairs")
         step += 1
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            classes = components(links)
+            known_links = [] if classes is None else [classes.select(F.col("node").alias("a"), F.col("component").alias("b"))]
+            classes = components(reduce(DataFrame.unionByName, known_links, new))
         elif step > 1:
             break
     placed = signed.select("doc_id", "node")
