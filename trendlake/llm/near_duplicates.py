@@ -4,8 +4,10 @@ A shingle weighs the logarithm of its count in the text, plus one, times an inve
 so that passages shared by much of the corpus say less. Improved consistent weighted sampling draws shingles so that two
 texts draw the same one with a probability equal to their similarity; texts that agree in a whole
 band of draws are compared in full. Within a band's group all texts are compared with one of them,
-never all with each other. What that leaves unconnected is compared with a few more of the group in
-further rounds, until a round finds no new link. Equal texts are one node throughout.
+never all with each other. Where that leaves a group unconnected, it is often because its texts
+share a common passage and little else. Further rounds compare each text with a few others of the
+group, and with a few of those that agree in a second band too, which few but similar texts do. They
+end when a round finds no new link. Equal texts are one node throughout.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.components import components
@@ -28,7 +30,7 @@ SIMILAR = 0.8
 #: Draws that must all agree, and how many such sets there are: 0.8 is missed in 1 of 1,600 cases.
 BAND_SIZE, BANDS = 4, 14
 
-#: Unconnected parts of a group whose texts are compared with one of each other's, per later round.
+#: Texts of a group, drawn anew in each later round, with which the others are compared.
 CENTERS = 8
 
 #: Counters of the document frequency sketch, and the parts in which they are summed.
@@ -193,6 +195,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float)
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The groups (``band``) whose texts aren't yet all in one part of the graph."""
+    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return placed.join(mixed.select("band"), "band")
+
+
+def _agreeing_twice(placed: DataFrame) -> DataFrame:
+    """Groups of the texts that agree in two bands: a row per text and pair of its bands."""
+    of_text = placed.groupBy("node", "part").agg(F.sort_array(F.collect_set("band")).alias("own"))  # BANDS at most
+    pairs = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")
+    return of_text.select(F.explode(pairs).alias("band"), "node", "part")
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """The class of near duplicates of every row of ``docs``.
 
@@ -215,19 +230,17 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     members = members.select("band", "node")
     classes, step = None, 0
     while True:
-        placed = members.withColumn("part", F.col("node"))
-        if classes is not None:
-            placed = members.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
-        mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        placed = placed.join(mixed.select("band"), "band")
-        rank = F.struct(F.xxhash64("node", F.lit(step)).alias("rank"), F.col("node").alias("center"), F.col("part").alias("center_part"))
-        if step == 0:
-            centers = placed.groupBy("band").agg(F.min(rank).alias("best"))
+        if classes is None:
+            groups = members.withColumn("part", F.col("node"))
         else:
-            of_parts = placed.groupBy("band", "part").agg(F.min(rank).alias("best"))
-            first = Window.partitionBy("band").orderBy("best")
-            centers = of_parts.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") <= CENTERS)
-        pairs = placed.join(centers.select("band", "best.*"), "band").where("part <> center_part")
+            groups = members.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
+        if step:
+            groups = _mixed(groups)
+            groups = groups.unionByName(_mixed(_agreeing_twice(groups)))
+        ranks = [F.xxhash64("node", F.lit(step * CENTERS + k)) for k in range(CENTERS if step else 1)]
+        lowest = [F.min(F.struct(rank.alias("rank"), F.col("node").alias("center"), F.col("part").alias("center_part"))) for rank in ranks]
+        centers = groups.groupBy("band").agg(F.array(*lowest).alias("best")).select("band", F.inline("best"))
+        pairs = groups.join(centers, "band").where("part <> center_part")
         pairs = pairs.select(F.least("center", "node").alias("a"), F.greatest("center", "node").alias("b")).distinct()
         new = written(_similar(pairs, texts, idf, least), "similar-pairs")
         step += 1
