@@ -11,6 +11,12 @@ ITEM = "A baker named Tom sells 12 loaves for 3 dollars each, then Tom gives 5 l
 OTHER = "A baker named Paul sells 40 loaves for 7 dollars each, then Paul gives 9 loaves to Ruth. How many dollars does Paul earn from the loaves that are left?"
 MIXED = "A baker named Paul sells 40 loaves for 7 dollars each, then Ruth gives 9 loaves to Ruth. How many dollars does Omar earn from the loaves that are left?"
 
+#: The same question with values of another number of words, with names that open sentences, and with words put in.
+LONGER = "A baker named Mary Ann sells 1,500 loaves for 3.50 dollars each, then Mary Ann gives 2,000 loaves to Ruth. How many dollars does Mary Ann earn from the loaves that are left?"
+OPENING = "Tom sells 12 loaves for 3 dollars each at the market in town. Tom gives 5 loaves to his sister after lunch. Tom wants to know how many dollars the loaves that are left will earn."
+OPENING_OTHER = OPENING.replace("Tom", "Mary Ann").replace("12", "1,500")
+WORDIER = ITEM.replace("then Tom", "and then Tom")
+
 
 def test_slots_must_be_consistent():
     assert consistent_cover(ITEM, OTHER) == 1.0
@@ -18,6 +24,19 @@ def test_slots_must_be_consistent():
     assert consistent_cover(ITEM, "") == 0.0
 
 
+def test_values_of_any_length_and_words_put_in():
+    assert consistent_cover(ITEM, LONGER) == 1.0
+    assert consistent_cover(OPENING, OPENING_OTHER) == 1.0
+    assert consistent_cover(ITEM, WORDIER) == 1.0
+
+
+def test_values_of_any_length_are_found(spark):
+    items = table(spark, [("baker", ITEM), ("opening", OPENING)], "item_id string, text string")
+    texts = {1: LONGER, 2: OPENING_OTHER, 3: WORDIER, 4: "A baker named Tom sells loaves. How many dollars does he earn?"}
+    found = benchmark_leaks(table(spark, [(i, f"It was a long day. {t} Nobody knew.") for i, t in texts.items()]), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, "baker"), (2, "opening"), (3, "baker")}
+
+
 def test_planted_items_and_no_others(spark):
     draw, words = random.Random(3), vocabulary(2000)
     rows = [(i, prose(draw, words, 300)) for i in range(80)]

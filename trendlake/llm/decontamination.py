@@ -1,15 +1,15 @@
 """Benchmark questions in training texts, also with other numbers, names or units.
 
-Texts become templates: numbers, units after numbers and capitalised names turn into typed
-placeholders. Windows of a few template words are joined on their hashes with those of the benchmark.
-Where enough windows of an item meet a text, the text's own words are aligned with the item's, and
+Texts become templates: numbers, units after numbers and names of one or more capitalised words turn
+into typed placeholders. Windows of a few template words are joined on their hashes with those of the
+benchmark. Where enough windows of an item meet a text, the text's own words are aligned with the item's, and
 each value that fills a placeholder must stand for the same benchmark value wherever it is used.
 Every text also counts as written, in lower case, so that names in a text of capitals are found.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +34,6 @@ UNITS = (
 _WORD = LETTERS.copy()
 _WORD[48:58] = True
 _WORD[[36, 37]] = True  # $ and %
-_TOKEN = re.compile(rb"[A-Za-z0-9$%\x80-\xff]+")
 _NAME, _NUMBER, _UNIT = (mix(np.array([k], np.uint64))[0] for k in (101, 102, 103))
 
 
@@ -55,24 +54,33 @@ def small_letters(part: Texts) -> Texts:
     return Texts(part.first, data, part.bounds)
 
 
-def template(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words as written (lower case) and as template, and the words before each row."""
+def template(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words as written (lower case) and the words before each row; the same for the template; and the
+    first word of each template word.
+
+    A number with its separators is one template word, and so is a run of capitalised words. Those that
+    open a sentence count too: which words stand before a passage then makes no difference.
+    """
     begin, end, before = part.spans(_WORD)
     plain = small_letters(part).hashes(begin, end)
     data = part.data
-    first = data[begin] if len(begin) else np.zeros(0, np.uint8)
-    number = ((first >= 48) & (first <= 57)) | (first == 36)
-    # A name begins with a capital, is followed by a small letter, and doesn't open a sentence.
-    second = data[np.minimum(begin + 1, len(data) - 1)] if len(begin) else first
-    ahead = np.maximum(begin - 2, 0)
-    opens = np.isin(data[ahead], list(b".!?:\n")) | np.isin(data[np.maximum(begin - 1, 0)], list(b"\n\"")) if len(begin) else number
-    opens[before[:-1][np.diff(before) > 0]] = True
-    name = (first >= 65) & (first <= 90) & (second >= 97) & ~opens
-    unit = np.zeros(len(begin), bool)
-    unit[1:] = number[:-1] & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, plain[1:]), len(_UNIT_HASHES) - 1)] == plain[1:])
-    typed = plain.copy()
+    first, second = data[begin], data[np.minimum(begin + 1, len(data) - 1)]
+    digit = (first >= 48) & (first <= 57)
+    number = digit | (first == 36)
+    name = (first >= 65) & (first <= 90) & (second >= 97)
+    # The bytes between a word and the one before it.
+    after, ahead = data[end[:-1]], data[begin[1:] - 1]
+    gap = begin[1:] - end[:-1]
+    goes_on = np.zeros(len(begin), bool)
+    goes_on[1:] = number[:-1] & digit[1:] & (gap == 1) & np.isin(after, list(b".,"))
+    goes_on[1:] |= name[:-1] & name[1:] & (gap <= 2) & np.isin(after, list(b" \t\r\n-")) & np.isin(ahead, list(b" \t\r\n-"))
+    goes_on[before[:-1][np.diff(before) > 0]] = False
+    starts = np.flatnonzero(~goes_on)
+    typed, number, name = plain[starts], number[starts], name[starts]
+    unit = np.zeros(len(starts), bool)
+    unit[1:] = number[:-1] & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, typed[1:]), len(_UNIT_HASHES) - 1)] == typed[1:])
     typed[name], typed[number], typed[unit] = _NAME, _NUMBER, _UNIT
-    return plain, typed, before
+    return plain, before, typed, np.searchsorted(starts, before), starts
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
@@ -81,17 +89,17 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                plain, typed, before = template(part)
+                plain, before, typed, typed_before, _ = template(part)
                 size = np.diff(before)
                 found, at = windows(plain, before, WINDOW)
-                other, _ = windows(typed, before, WINDOW)
-                row, changed = row_of(before)[at], found != other
-                found, row = np.concatenate([found, other[changed]]), np.concatenate([row, row[changed]])
+                other, other_at = windows(typed, typed_before, WINDOW)
+                found, row = np.concatenate([found, other]), np.concatenate([row_of(before)[at], row_of(typed_before)[other_at]])
                 short = np.flatnonzero((size > 0) & (size < WINDOW))
                 if len(short):  # a text shorter than a window is one by itself
                     whole = [mix(np.array([sum(int(h) * 31**k for k, h in enumerate(plain[before[r] : before[r + 1]])) % 2**64], np.uint64))[0] for r in short]
                     found, row = np.concatenate([found, np.array(whole, np.uint64)]), np.concatenate([row, short])
-                order = np.argsort(row, kind="stable")
+                order = np.lexsort((found, row))
+                order = order[np.concatenate([[True], (np.diff(row[order]) != 0) | (np.diff(found[order]) != 0)])[: len(order)]]
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[order], np.arange(len(part) + 1)).astype(np.int32)), pa.array(found[order].view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), lists, pa.array(size)], [key, "windows", "n_words"])
 
@@ -99,44 +107,91 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, "text").mapInArrow(cut, f"{key} {kind}, windows array<long>, n_words long")
 
 
-def _slots(text: str) -> tuple[list[bytes], list[int], list[int]]:
-    """Words in lower case, and their hashes as written and as template."""
-    parts = list(slices(pa.array([text])))
-    plain, typed, _ = template(parts[0])
-    return [w.lower() for w in _TOKEN.findall(text.encode())], plain.tolist(), typed.tolist()
+def _passages(item: np.ndarray, text: np.ndarray) -> Iterator[int]:
+    """Where in ``text`` the item may begin, most promising first: places with a third of its word triples.
+
+    Triples whose places differ by up to half of the item count together, so words may be put in or left out.
+    """
+    size, reach = min(3, len(item)), len(item) // 2
+    (own, _), (found, _) = (windows(x, np.array([0, len(x)]), size) for x in (item, text))
+    order = np.argsort(own)
+    low, high = (np.searchsorted(own[order], found, side) for side in ("left", "right"))
+    n = high - low
+    at = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)]
+    begins = np.sort(np.repeat(np.arange(len(found)), n) - at)
+    while len(begins):
+        near = np.searchsorted(begins, begins + reach, "right") - np.searchsorted(begins, begins - reach)
+        best = int(np.argmax(near))
+        if near[best] < len(own) / 3:
+            return
+        middle = int(np.median(begins[np.abs(begins - begins[best]) <= reach]))
+        yield middle
+        begins = begins[(np.abs(begins - begins[best]) > reach) & (begins != middle)]
+
+
+def _aligned(same: np.ndarray) -> list[tuple[int, int]]:
+    """The longest list of places, rising in both texts, at which ``same`` is true."""
+    longest = np.zeros((same.shape[0] + 1, same.shape[1] + 1), np.int32)
+    for i, row in enumerate(same):
+        longest[i + 1, 1:] = np.maximum.accumulate(np.maximum(longest[i, 1:], longest[i, :-1] + row))
+    (i, j), out = same.shape, []
+    while i and j:
+        if longest[i, j] == longest[i, j - 1]:
+            j -= 1
+        elif longest[i, j] == longest[i - 1, j]:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            out.append((i, j))
+    return out
+
+
+def _right(pairs: list[tuple[tuple, tuple]]) -> int:
+    """How many of the pairs of values agree that each value stands for one other, the most frequent first."""
+    there: dict[tuple, tuple] = {}
+    back: dict[tuple, tuple] = {}
+    right = 0
+    for (a, b), n in Counter(pairs).most_common():
+        if there.get(a, b) == b and back.get(b, a) == a:
+            there[a], back[b] = b, a
+            right += n
+    return right
+
+
+def _value(a: tuple, b: tuple) -> tuple[tuple, tuple]:
+    """Two values without the words that both begin with, such as the one that opens a sentence."""
+    while len(a) > 1 and len(b) > 1 and a[0] == b[0]:
+        a, b = a[1:], b[1:]
+    return a, b
 
 
 def consistent_cover(item: str, text: str) -> float:
-    """The largest share of an item's words that one passage of ``text`` repeats as a template.
+    """The largest share of an item's words that one passage of ``text`` repeats, as written or as a template.
 
-    Words that differ must fill the same kind of placeholder, and each such value in the text stands
-    for one value of the item and the other way round; where that fails, the word doesn't count.
+    Words may be put in or left out. Words that differ must fill the same kind of placeholder, and each
+    such value in the text stands for one value of the item and the other way round; where that fails,
+    the word doesn't count.
     """
-    want, plain, typed = _slots(item)
-    have, has_plain, has_typed = _slots(text)
-    if not want or not have:
+    (want, _, want_typed, _, want_starts), (have, _, have_typed, _, have_starts) = (template(next(slices(pa.array([t])))) for t in (item, text))
+    if not len(want) or not len(have):
         return 0.0
-    places: dict[int, list[int]] = {}
-    for i, h in enumerate(typed):
-        places.setdefault(h, []).append(i)
-        if plain[i] != h:
-            places.setdefault(plain[i], []).append(i)
-    shifts: dict[int, int] = {}
-    for j, (a, b) in enumerate(zip(has_plain, has_typed)):
-        for i in {*places.get(a, ()), *places.get(b, ())}:
-            shifts[j - i] = shifts.get(j - i, 0) + 1
     best = 0.0
-    for shift in sorted(shifts, key=shifts.get, reverse=True)[:3]:  # the alignments with most words in common
-        there: dict[bytes, bytes] = {}
-        back: dict[bytes, bytes] = {}
-        right = 0
-        for i in range(max(0, -shift), min(len(want), len(have) - shift)):
-            j = i + shift
-            if plain[i] == has_plain[j]:
-                right += there.setdefault(want[i], have[j]) == have[j]
-            elif typed[i] == has_typed[j]:
-                right += there.setdefault(want[i], have[j]) == have[j] and back.setdefault(have[j], want[i]) == want[i]
-        best = max(best, right / len(want))
+    as_written = (want, np.arange(len(want)), have, np.arange(len(have)))
+    for own, own_starts, other, other_starts in (as_written, (want_typed, want_starts, have_typed, have_starts)):
+        n = len(own)
+        own_ends, other_ends = np.append(own_starts[1:], len(want)), np.append(other_starts[1:], len(have))
+        for begin in _passages(own, other):
+            if best == 1.0:
+                break
+            first, last = max(0, begin - n // 2), min(len(other), begin + n + n // 2)
+            # A name in small letters or capitals is no placeholder, but the same word.
+            single = (own_ends - own_starts == 1)[:, None] & (other_ends - other_starts == 1)[None, first:last]
+            same = (own[:, None] == other[None, first:last]) | (single & (want[own_starts][:, None] == have[other_starts][None, first:last]))
+            pairs = [
+                _value(tuple(want[own_starts[i] : own_ends[i]].tolist()), tuple(have[other_starts[first + j] : other_ends[first + j]].tolist()))
+                for i, j in _aligned(same)
+            ]
+            best = max(best, _right(pairs) / n)
     return best
 
 
