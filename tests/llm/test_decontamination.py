@@ -45,3 +45,11 @@ def test_planted_items_and_no_others(spark):
     items = table(spark, [("baker", ITEM), ("none", prose(draw, words, 40))], "item_id string, text string")
     found = benchmark_leaks(table(spark, rows), items).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, "baker") for i in planted}
+
+
+def test_short_items_and_items_that_repeat_themselves(spark):
+    chorus = "row the boat along the quiet river now " * 4 + "and then go home"
+    items = table(spark, [("capital", "What is the capital of France?"), ("chorus", chorus), ("word", "France")], "item_id string, text string")
+    texts = ["Then they asked: what is the capital of France? Nobody knew.", "What is the capital of Spain? Nobody in France knew.", f"They sang: {chorus}. It was late.", "France"]
+    found = benchmark_leaks(table(spark, list(enumerate(texts))), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, "capital"), (2, "chorus"), (3, "word")}

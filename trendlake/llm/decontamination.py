@@ -21,6 +21,8 @@ from trendlake.llm.scratch import written
 from trendlake.llm.words import LETTERS, Texts, mix, row_of, slices, windows
 
 WINDOW = 8
+#: Words from which an item shorter than a window is also sought within longer texts.
+LEAST_INSIDE = 5
 #: Share of an item's windows that a text must hold.
 LEAST_COVER = 0.6
 #: Benchmark windows up to which they are sent to all workers; beyond, both sides are shuffled.
@@ -83,8 +85,13 @@ def template(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return plain, before, typed, np.searchsorted(starts, before), starts
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """``key`` and the different window hashes of each text, both as written and as template."""
+def _windows(rows: DataFrame, key: str, inside: frozenset[int] = frozenset()) -> DataFrame:
+    """``key``, the different window hashes of each text, both as written and as template, and how many of
+    either kind there are (``n``, the lower number).
+
+    A text shorter than a window is one by itself. ``inside`` are lengths of short texts to be found
+    within longer ones.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,19 +99,30 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
                 plain, before, typed, typed_before, _ = template(part)
                 size = np.diff(before)
                 found, at = windows(plain, before, WINDOW)
-                other, other_at = windows(typed, typed_before, WINDOW)
-                found, row = np.concatenate([found, other]), np.concatenate([row_of(before)[at], row_of(typed_before)[other_at]])
-                short = np.flatnonzero((size > 0) & (size < WINDOW))
-                if len(short):  # a text shorter than a window is one by itself
-                    whole = [mix(np.array([sum(int(h) * 31**k for k, h in enumerate(plain[before[r] : before[r + 1]])) % 2**64], np.uint64))[0] for r in short]
-                    found, row = np.concatenate([found, np.array(whole, np.uint64)]), np.concatenate([row, short])
-                order = np.lexsort((found, row))
-                order = order[np.concatenate([[True], (np.diff(row[order]) != 0) | (np.diff(found[order]) != 0)])[: len(order)]]
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[order], np.arange(len(part) + 1)).astype(np.int32)), pa.array(found[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), lists, pa.array(size)], [key, "windows", "n_words"])
+                founds, rows = [found], [row_of(before)[at]]
+                for length in range(1, WINDOW):
+                    if length in inside or (size == length).any():
+                        found, at = windows(plain, before, length)
+                        row = row_of(before)[at]
+                        use = slice(None) if length in inside else size[row] == length
+                        founds.append(found[use])
+                        rows.append(row[use])
+                n_plain = sum(map(len, founds))
+                found, at = windows(typed, typed_before, WINDOW)
+                found, row = np.concatenate([*founds, found]), np.concatenate([*rows, row_of(typed_before)[at]])
+                order = np.lexsort((found, row))  # equal windows: first those as written
+                found, row, written_so = found[order], row[order], order < n_plain
+                new = np.ones(len(found) + 1, bool)
+                new[1:-1] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+                first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+                n = np.bincount(row[first[written_so[first]]], minlength=len(part))
+                n_typed = np.bincount(row[last[~written_so[last]]], minlength=len(part))
+                n = np.where(n_typed > 0, np.minimum(n, n_typed), n)
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(part) + 1)).astype(np.int32)), pa.array(found[first].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), lists, pa.array(n), pa.array(size)], [key, "windows", "n", "n_words"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, "text").mapInArrow(cut, f"{key} {kind}, windows array<long>, n_words long")
+    return rows.select(key, "text").mapInArrow(cut, f"{key} {kind}, windows array<long>, n long, n_words long")
 
 
 def _passages(item: np.ndarray, text: np.ndarray) -> Iterator[int]:
@@ -200,18 +218,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     windows found) and ``cover`` (share of its words repeated consistently).
 
     Clean documents have no row. Null and empty texts or items match nothing; an item shorter than a
-    window leaks only into an equally short, equal text. Repeated rows give one row per id and item.
+    window must be repeated as written, and one of under ``LEAST_INSIDE`` words by a text of nothing else. Repeated rows give one row per id and item.
     """
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
-    cut = written(_windows(items, "item_id").select("item_id", F.explode(F.array_distinct("windows")).alias("window")).distinct(), "item-windows")
-    # As written and as template an item has up to twice as many windows; either set may be found.
-    n_windows = written(
-        _windows(items, "item_id").groupBy("item_id").agg(F.max(F.greatest(F.col("n_words") - WINDOW + 1, F.lit(1))).alias("n")), "item-sizes"
-    )
+    of_items = written(_windows(items, "item_id"), "item-windows")
+    cut = of_items.select("item_id", F.explode("windows").alias("window")).distinct()
+    # Rows of one id count as one item; any of them may be found.
+    n_windows = of_items.where("n > 0").groupBy("item_id").agg(F.min("n").alias("n"))
+    inside = frozenset(r[0] for r in of_items.where(F.col("n_words").between(LEAST_INSIDE, WINDOW - 1)).select("n_words").distinct().collect())
     small = cut.count() <= BROADCAST_WINDOWS
     sought = F.broadcast(cut) if small else cut
     found = (
-        _windows(docs.where("text is not null"), "doc_id")
+        _windows(docs.where("text is not null"), "doc_id", inside)
         .select("doc_id", F.explode("windows").alias("window"))
         .join(sought, "window")
         .groupBy("doc_id", "item_id")
