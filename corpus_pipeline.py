@@ -6,7 +6,7 @@ a lost executor or a failed stage never repeats earlier work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm.decontamination import benchmark_leaks
@@ -17,26 +17,36 @@ from trendlake.llm.scratch import written
 from trendlake.llm.token_shards import tokenized
 
 
-def _of(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (``left_semi``) or isn't (``left_anti``) among ``ids``; null equals null."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), how)
+def _key() -> Column:
+    """Tells documents apart that have no id or share one: the id, null last, and the text's hash."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _of(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Documents whose key is (``left_semi``) or isn't (``left_anti``) among the ``doc_id`` of ``keys``."""
+    keys = keys.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_hash").alias("_text_hash"))
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (F.xxhash64(docs["text"]) == keys["_text_hash"]), how)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key().alias("doc_id"), "text")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality_scores(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _of(docs, scores.where("predicted = 1"), "left_semi")
+    scores = quality_scores(docs.select("doc_id", "text", _key().alias("key")), spark.read.parquet(f"{tables_dir}/labels.parquet"), "key")
+    return _of(docs, scores.where("predicted = 1").select(F.col("key").alias("doc_id")), "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the lowest id."""
-    return _of(docs, near_duplicates(docs).where("kept"), "left_semi").dropDuplicates(["doc_id"])
+    kept = _of(docs, near_duplicates(_keyed(docs)).where("kept"), "left_semi")
+    return kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _of(docs, benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")), "left_anti")
+    return _of(docs, benchmark_leaks(_keyed(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet")), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -112,24 +112,23 @@ def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel | None:
     return QualityModel(center, spread, weights, values, scores)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
     """Probability that a document is good, for every row of ``docs``.
 
-    Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 if the score is 0.3 or more).
+    Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 if the score is 0.3 or more), and the columns ``keep`` of ``docs``.
     Null and empty texts are scored from their zero counts; repeated rows get equal scores.
     Without labels of both kinds every score is 0.5.
     """
-    stats = written(text_stats(docs), "text-stats")
+    stats = written(text_stats(docs, *keep), "text-stats")
     model = fit_quality(stats, labels)
-    scored = stats.select("doc_id", *[c.cast("double").alias(n) for n, c in ratios().items()])
+    scored = stats.select("doc_id", *keep, *[c.cast("double").alias(n) for n, c in ratios().items()])
     names = list(ratios())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = model.score(_matrix(batch, names)) if model else np.full(batch.num_rows, 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: 1 + len(keep)], pa.array(values)], ["doc_id", *keep, "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return scored.mapInArrow(score, f"doc_id {kind}, score double").select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted")
+    return scored.mapInArrow(score, scored.select("doc_id", *keep).schema.add("score", "double")).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"), *keep
     )

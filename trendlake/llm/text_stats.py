@@ -95,21 +95,21 @@ def counts_of(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def text_stats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and all of ``COUNTS`` for every row of ``docs``; a null text counts as empty.
+def text_stats(docs: DataFrame, *keep: str) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and all of ``COUNTS`` for every row of ``docs``; a null text counts as empty.
 
     One pass over the texts, without a shuffle; repeated rows stay repeated.
     """
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType)] + [T.StructField(c, T.LongType()) for c in COUNTS])
+    schema = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in ("doc_id", *keep)] + [T.StructField(c, T.LongType()) for c in COUNTS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [counts_of(s) for s in slices(batch.column(1))]
+            parts = [counts_of(s) for s in slices(batch.column(batch.num_columns - 1))]
             if parts:
                 columns = [pa.array(np.concatenate([p[c] for p in parts]).astype(np.int64)) for c in COUNTS]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *COUNTS])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], ["doc_id", *keep, *COUNTS])
 
-    return docs.select("doc_id", "text").mapInArrow(count, schema)
+    return docs.select("doc_id", *keep, "text").mapInArrow(count, schema)
 
 
 def ratios() -> dict[str, F.Column]:
