@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from tests.llm.corpus import table
 from trendlake.llm.license_texts import LICENSE_TEXTS
 from trendlake.llm.licenses import license_scan
@@ -22,3 +24,18 @@ def test_own_and_inherited_licences(spark):
         "LICENSE": ("MIT", None), "readme.md": ("MIT", ""), "src/main.py": ("MIT", ""),
         "lib/COPYING": ("GPL-3.0-only", None), "lib/deep/b.c": ("Apache-2.0", None), "lib/deep/er/a.c": ("Apache-2.0", "lib/deep"),
     }
+
+
+def test_wrapped_licence_texts(spark):
+    mit, apache = LICENSE_TEXTS["MIT"][2], LICENSE_TEXTS["Apache-2.0"][1]
+    notice = LICENSE_TEXTS["MIT"][1]
+    files = {
+        "a/LICENSE": "Copyright the authors\n\n" + textwrap.fill(mit, 72) + "\n\nNo warranty.",
+        "b/x.py": textwrap.indent(textwrap.fill(apache, 70), "# ") + "\nimport os\n" + "print(os.name)\n" * 60,
+        "c/x.c": "/*\n" + textwrap.indent(textwrap.fill(mit, 70), " * ") + "\n */\n" + "int next(int x);\n" * 60,
+        "d/x.js": f"// {notice}\n" + "let value = other;\n" * 60,
+        "e/page": '<p>Licensed under the <a href="/terms">Apache License</a>, Version 2.0.</p>' + "<p>Other words follow here.</p>" * 9,
+        "f/x.py": "import os\n" * 60,
+    }
+    found = {r["path"][0]: r["license"] for r in license_scan(table(spark, list(files.items()), "path string, text string")).collect()}
+    assert found == {"a": "MIT", "b": "Apache-2.0", "c": "MIT", "d": "MIT", "e": "Apache-2.0", "f": None}

@@ -1,7 +1,8 @@
 """Which licence covers each file of a tree.
 
 Headers, footers and licence files are compared with known licence texts by the cosine of their
-sparse TF-IDF vectors, every paragraph of a file for itself. A file without a licence of its own
+sparse TF-IDF vectors, every line and every paragraph of a file for itself, so that neither a wrapped
+text nor a single line directly above code is missed. A file without a licence of its own
 takes that of the nearest directory above it: the licence in the directory's licence file, or else
 the only one that its files name.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.license_texts import LICENSE_TEXTS
 from trendlake.llm.scratch import written
-from trendlake.llm.words import LETTERS, Texts, row_of, slices
+from trendlake.llm.words import LETTERS, Texts, row_of, running, slices
 
 #: Least cosine between a paragraph and a licence text.
 LEAST_COSINE = 0.7
@@ -25,8 +26,11 @@ LICENSE_FILE = r"(?i)^(li[cs]en[cs]e|copying|copyright|notice|unlicense)([.\-].*
 
 _WORD = LETTERS.copy()
 _WORD[48:58] = True
-_PARAGRAPH = np.ones(256, bool)  # up to a line break or a tag
-_PARAGRAPH[[10, 60, 62]] = False
+_LINE = np.ones(256, bool)  # up to a line break or a tag
+_LINE[[10, 60, 62]] = False
+#: Bytes before a line's first word that mark it as a comment of its own where they add up to 2 (``#``, ``//``, ``--``).
+_MARKS = np.zeros(256, np.int64)
+_MARKS[[35, 37, 59]], _MARKS[[45, 47]], _MARKS[42] = 2, 1, -1000
 
 _NAMES = [name for name, texts in LICENSE_TEXTS.items() for _ in texts]
 _TEXTS = [text for texts in LICENSE_TEXTS.values() for text in texts]
@@ -48,14 +52,55 @@ def _vocabulary() -> tuple[np.ndarray, np.ndarray]:
 
 
 _WORDS, _TABLE = _vocabulary()
+#: Tags within running text.
+_INLINE = np.sort(next(slices(pa.array(["a abbr b br code em font i small span strong u"]))).words(_WORD, fold_case=True)[0])
 
 
-def _paragraphs(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of each paragraph: place in the vocabulary or -1, paragraph, count; and the row of each paragraph."""
-    begin, end, before = part.spans(_PARAGRAPH)
+def _joined(part: Texts, begin: np.ndarray, end: np.ndarray, row: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The paragraph of each line, or -1 for a tag within running text.
+
+    A paragraph ends at an empty line, at any other tag and at the end of a comment. A line of comment
+    marks alone is empty. ``first`` and ``hashes`` are the words of all lines.
+    """
+    data = part.data
+    word = np.searchsorted(first, begin)
+    filled = word < np.searchsorted(first, end)
+    tag = (data[np.maximum(begin - 1, 0)] == 60) & (begin > 0)
+    inline = np.zeros(len(begin), bool)
+    named = np.flatnonzero(tag & filled)
+    inline[named] = np.isin(hashes[word[named]], _INLINE)
+    kept = np.flatnonzero(~inline)
+    breaks, marks = running(data == 10), running(_MARKS[data])
+    start = begin.copy()
+    start[filled] = first[word[filled]]
+    comment = marks[start] - marks[begin] >= 2
+    closes = (data[end - 1] == 47) & (data[np.maximum(end - 2, 0)] == 42)
+    one, two = kept[:-1], kept[1:]
+    goes_on = (row[one] == row[two]) & filled[one] & filled[two] & ~tag[one] & ~tag[two] & ~closes[one]
+    n_breaks = breaks[begin[two]] - breaks[end[one]]
+    goes_on &= (n_breaks == 0) | ((n_breaks == 1) & (comment[one] == comment[two]))
+    out = np.full(len(begin), -1)
+    out[kept] = np.cumsum(np.concatenate([[True], ~goes_on])[: len(kept)]) - 1
+    return out
+
+
+def _paragraphs(part: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words of each line, and of each paragraph of several lines: place in the vocabulary or -1,
+    line or paragraph, count; and the row of each line or paragraph."""
+    begin, end, before = part.spans(_LINE)
     first, last, _ = part.spans(_WORD)
     hashes = part.hashes(first, last, fold_case=True)
-    paragraph = np.searchsorted(begin, first, "right") - 1
+    rows = row_of(before)
+    line = np.searchsorted(begin, first, "right") - 1
+    joined = _joined(part, begin, end, rows, first, hashes)
+    n_lines = np.bincount(joined[joined >= 0])
+    several = np.flatnonzero(n_lines > 1)
+    number = np.full(len(n_lines) + 1, -1)  # the last one is for tags
+    number[several] = len(begin) + np.arange(len(several))
+    again = np.flatnonzero(number[joined[line]] >= 0)
+    opening = np.searchsorted(np.maximum.accumulate(joined), several) if len(several) else several
+    rows = np.concatenate([rows, rows[opening]])
+    hashes, paragraph = np.concatenate([hashes, hashes[again]]), np.concatenate([line, number[joined[line[again]]]])
     order = np.lexsort((hashes, paragraph))
     hashes, paragraph = hashes[order], paragraph[order]
     new = np.ones(len(hashes), bool)
@@ -63,7 +108,7 @@ def _paragraphs(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero(new)
     place = np.minimum(np.searchsorted(_WORDS, hashes[at]), len(_WORDS) - 1)
     place[_WORDS[place] != hashes[at]] = -1
-    return np.column_stack([place, paragraph[at], np.diff(np.append(at, len(hashes)))]), row_of(before), end
+    return np.column_stack([place, paragraph[at], np.diff(np.append(at, len(hashes)))]), rows
 
 
 def _inverse_frequency(files: DataFrame) -> np.ndarray:
@@ -73,7 +118,7 @@ def _inverse_frequency(files: DataFrame) -> np.ndarray:
         total = np.zeros(len(_WORDS) + 1, np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
-                found, rows, _ = _paragraphs(part)
+                found, rows = _paragraphs(part)
                 total[:-1] += np.bincount(found[found[:, 0] >= 0, 0], minlength=len(_WORDS))
                 total[-1] += len(rows)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
@@ -96,7 +141,7 @@ def own_licenses(files: DataFrame) -> DataFrame:
             names: list[str | None] = []
             best: list[float | None] = []
             for part in slices(batch.column(1)):
-                found, rows, _ = _paragraphs(part)
+                found, rows = _paragraphs(part)
                 weight = found[:, 2] * idf[found[:, 0]]
                 length = np.sqrt(np.bincount(found[:, 1], weight**2, len(rows)))
                 known = found[:, 0] >= 0
