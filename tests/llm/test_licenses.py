@@ -6,7 +6,7 @@ import textwrap
 
 from tests.llm.corpus import table
 from trendlake.llm.license_texts import LICENSE_TEXTS
-from trendlake.llm.licenses import license_scan
+from trendlake.llm.licenses import license_scan, site_paths
 
 FILES = {
     "LICENSE": LICENSE_TEXTS["MIT"][2],
@@ -39,3 +39,17 @@ def test_wrapped_licence_texts(spark):
     }
     found = {r["path"][0]: r["license"] for r in license_scan(table(spark, list(files.items()), "path string, text string")).collect()}
     assert found == {"a": "MIT", "b": "Apache-2.0", "c": "MIT", "d": "MIT", "e": "Apache-2.0", "f": None}
+
+
+def test_home_pages_cover_their_own_site_only(spark):
+    mit, apache = LICENSE_TEXTS["MIT"][1], LICENSE_TEXTS["Apache-2.0"][0]
+    pages = {
+        "http://one.example/": mit, "http://one.example/a/b": "Words.", "https://two.example?x=1/2": apache, "https://two.example/c": "Words.",
+        "http://three.example/d": "Words.", "http://three.example/docs/": mit, "http://three.example/docs/e#top": "Words.", "": mit, None: "Words.",
+    }
+    files = site_paths(table(spark, [(i, url, text) for i, (url, text) in enumerate(pages.items())], "page_id long, url string, html string"))
+    found = {r["path"]: r["license"] for r in license_scan(files).collect()}
+    assert found == {
+        "one.example/index": "MIT", "one.example/a/b": "MIT", "two.example/index": "Apache-2.0", "two.example/c": "Apache-2.0",
+        "three.example/d": None, "three.example/docs/index": "MIT", "three.example/docs/e": "MIT", None: found[None],
+    }

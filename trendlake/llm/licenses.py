@@ -191,6 +191,11 @@ def license_scan(files: DataFrame) -> DataFrame:
 
 
 def site_paths(pages: DataFrame) -> DataFrame:
-    """Web pages as files: the address without scheme, query and fragment is the path."""
-    path = F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), r"/*([?#].*)?$", "")
-    return pages.select("page_id", path.alias("path"), F.col("html").alias("text"))
+    """Web pages as files: the address without scheme, query and fragment is the path.
+
+    An address that names a site or a directory is the file ``index`` in it, so each site is a directory
+    of its own. An empty address has no path.
+    """
+    address = F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://", ""), r"[?#](?s:.*)$", "")
+    path = F.when(address.rlike("/$") | ~address.contains("/"), F.concat(F.regexp_replace(address, "/+$", ""), F.lit("/index"))).otherwise(address)
+    return pages.select("page_id", F.when(address.rlike("[^/]"), path).alias("path"), F.col("html").alias("text"))
