@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from tests.llm.corpus import prose, table, vocabulary
-from trendlake.llm.toxicity import maximal_segments, toxicity
+from trendlake.llm.toxicity import fit_toxicity, maximal_segments, toxicity
 
 INSULTS = ["zorgle", "quibnat", "frumpox"]
 
@@ -55,3 +55,14 @@ def test_held_out_documents_and_copies(spark):
     assert held.toxic.sum() > 15 and (held.predicted == held.toxic).all()
     passages = held[held.toxic == 1].passages
     assert passages.map(len).ge(1).all() and passages.map(lambda p: p[0]["first_word"]).between(3, 8).all()
+
+
+def test_chance_of_evidence_comes_from_the_words_of_harmless_texts(spark):
+    draw, words = random.Random(9), vocabulary(1500)
+    harmless = [" ".join(draw.choices(words, k=400)) for _ in range(200)]
+    toxic = [" ".join([*draw.choices(words, k=40), *INSULTS]) for _ in range(40)]
+    harmless[0] += " zorgle zorgle zorgle"
+    model = fit_toxicity(table(spark, [*((t, 0) for t in harmless), *((t, 1) for t in toxic)], "text string, label int"))
+    insults = len(INSULTS) + sum(len(range(4, min(len(w), 9))) for w in INSULTS)
+    zorgles = 3 * (1 + len(range(4, len("zorgle"))))
+    assert len(model.words) == insults and abs(model.rate - (0.5 * insults + zorgles) / (200 * 400 + 3)) < 1e-9

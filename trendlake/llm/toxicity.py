@@ -28,6 +28,8 @@ STEMS = (4, 5, 6, 7, 8)
 #: Training documents that share the lowest hash of their passages of COPIED words, for one of so many
 #: hash functions, count as copies: only one of them is learned from.
 COPIED, COPY_HASHES = 4, 4
+#: Stands for all words together among the word counts.
+ALL_WORDS = 0
 #: Weight of the prior, in documents.
 PRIOR = 20.0
 #: Log-odds count only if the signed root of their likelihood ratio statistic is this high.
@@ -87,7 +89,8 @@ def _tokens(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _word_counts(rows: DataFrame) -> DataFrame:
-    """For each word or beginning of words the toxic and other training documents with it."""
+    """For each word or beginning of words the toxic and other training documents with it, and how often
+    the others use it (``uses``); in the row ``ALL_WORDS`` that is the number of their words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,13 +104,14 @@ def _word_counts(rows: DataFrame) -> DataFrame:
                 new[1:] = (h[1:] != h[:-1]) | (r[1:] != r[:-1])
                 word, index = np.unique(h[new], return_inverse=True)
                 toxic = np.bincount(index, label[part.first + r[new]], len(word)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(word.view(np.int64)), pa.array(toxic), pa.array(np.bincount(index, minlength=len(word)) - toxic)],
-                    ["word", "toxic", "other"],
-                )
-
-    return rows.select("text", "label").mapInArrow(count, "word long, toxic long, other long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
+                other = np.bincount(index, minlength=len(word)) - toxic
+                uses = np.bincount(np.searchsorted(word, h), label[part.first + r] == 0, len(word)).astype(np.int64)
+                n_words = np.diff(before)[label[part.first : part.last] == 0].sum()
+                columns = (np.append(word.view(np.int64), ALL_WORDS), np.append(toxic, 0), np.append(other, 0), np.append(uses, n_words))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "toxic", "other", "uses"])
+
+    return rows.select("text", "label").mapInArrow(count, "word long, toxic long, other long, uses long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.sum("uses").alias("uses")
     )
 
 
@@ -154,17 +158,19 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel | None:
     root = F.sqrt(2 * (surprise("toxic", every * n1) + surprise("other", every * n0)))
     evidence = (
         _word_counts(rows)
-        .where((F.col("toxic") > 1) & (a < n1 + PRIOR) & (b < n0 + PRIOR))
-        .select("word", "other", odds.alias("odds"), root.alias("root"))
-        .where((F.col("odds") > 0) & (F.col("root") >= LEAST_ROOT))
+        .where((F.col("word") == ALL_WORDS) | (F.col("toxic") > 1) & (a < n1 + PRIOR) & (b < n0 + PRIOR))
+        .select("word", "uses", odds.alias("odds"), root.alias("root"))
+        .where((F.col("word") == ALL_WORDS) | (F.col("odds") > 0) & (F.col("root") >= LEAST_ROOT))
         .toPandas()  # at most a few words for each toxic training document
     )
+    everything = evidence["word"] == ALL_WORDS
+    n_words = max(1.0, float(evidence.loc[everything, "uses"].sum()))
+    evidence = evidence[~everything]
     words = evidence["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     log_odds = evidence["odds"].to_numpy(float)[order]
     # How often a word of a harmless text is each of these, to solve sum(p * exp(scale * score)) = 1.
-    words_per_text = 100.0
-    p = (evidence["other"].to_numpy(float)[order] + 0.5) / (n0 * words_per_text)
+    p = (evidence["uses"].to_numpy(float)[order] + 0.5) / n_words
     low, high = 0.0, 5.0
     for _ in range(60):
         scale = (low + high) / 2
