@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.llm import decontamination, language_model, licenses, mixing, near_duplicates, quality_classifier, sharding, token_shards, toxicity
+from trendlake.llm import decontamination, language_model, lexical_search, licenses, mixing, near_duplicates, quality_classifier, sharding, token_shards, toxicity
+from trendlake.llm import token_counts as counts
 from trendlake.llm import quality_rules as rules
 
 
@@ -60,3 +61,13 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing.mix_plan(_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has under a word vocabulary."""
+    return counts.token_counts(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most words with each benchmark item."""
+    return lexical_search.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
