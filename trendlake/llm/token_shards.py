@@ -12,6 +12,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -32,8 +34,8 @@ TOKENIZER = "byte_bpe_50k.json"
 SHARD_TOKENS = 4_000_000
 #: Bytes of text for one task.
 TASK_BYTES = 32 << 20
-#: Encoded words that a task keeps.
-KEPT_WORDS = 400_000
+#: Encoded pieces that a Python worker keeps.
+KEPT_WORDS = 900_000
 
 #: Words with the space before them, and what stands between such words.
 _WORDS = re.compile(r" ?[^\W_]+|[\W_]+?(?= ?[^\W_]|$)", re.S)
@@ -69,7 +71,8 @@ class Encoder:
     def ids(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            for piece in list(islice(self.known, KEPT_WORDS // 2)):
+                del self.known[piece]
         cut = [[] if _BREAK in t else (_SAFE if _JOINED.search(t) else _WORDS).findall(t) for t in texts]
         new = list(set().union(*cut).difference(self.known))
         for k in range(0, len(new), 2000):
@@ -80,6 +83,14 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """One encoder for each Python worker, which keeps its words from task to task."""
+    from tokenizers import Tokenizer
+
+    return Encoder(Tokenizer.from_file(tokenizer_file))
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Writes the ids of all documents below ``path``, in ascending order of ``doc_id``.
 
@@ -94,9 +105,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     ).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder, end = Encoder(Tokenizer.from_file(tokenizer_file)), np.uint32(end_id).tobytes()
+        encoder, end = _encoder(tokenizer_file), np.uint32(end_id).tobytes()
         first = TaskContext.get().partitionId() << 32
         ids: list = []
         parts: list[np.ndarray] = []
