@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("repo_records", "model_records", "paper_records", "api_pages", "raw_files")
+TABLES = ("repo_records", "model_records", "paper_records", "api_pages", "raw_files", "watched_repos")
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -25,6 +25,7 @@ def test_one_value_and_nothing_else(spark):
     texts = [
         '{"a":1}', '{"a":1}\n', '\t {"a":[1,{"b":2}]} \r\n', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x}', '{"a":[1,2', '{"a":1', "[1]", '[{"a":1}] ',
         '[{"a":1},{"b"', "[]", "", "  ", None, "{}", "5", '{"a":1}]', '{"a":1}] [', '{"a":1}] {}', "[1]]", "[1],[2]",
+        "{'a':1}", "{'source':'github','records':[]}", '{"a":1}, 0] junk', '{"a":1}, "x"] {', "[1], 0]", '{"a":"it\'s"}',
     ]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_one_value(F.col("t"), "{").alias("o"), is_one_value(F.col("t"), "[").alias("l"))
     for t, is_object, is_list in found.collect():

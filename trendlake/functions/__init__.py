@@ -10,7 +10,7 @@ from trendlake.functions.parse import (
     parse_instant,
     parse_long,
 )
-from trendlake.functions.numeric import int_div, round_ratio_half_up, round_whole_half_up, truncated_mean
+from trendlake.functions.numeric import engagement, int_div, round_ratio_half_up, round_whole_half_up, truncated_mean
 from trendlake.functions.text import strip_title_markup, distinct_keep_order
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "parse_date",
     "parse_instant",
     "parse_long",
+    "engagement",
     "round_ratio_half_up",
     "round_whole_half_up",
     "int_div",

@@ -41,3 +41,10 @@ def truncated_mean(total: Column, count: Column) -> Column:
     c = count.cast("bigint")
     q = int_div(F.abs(t), c).cast("bigint")
     return F.when(c > 0, F.when(t < 0, -q).otherwise(q))
+
+
+def engagement(stars: Column, forks: Column) -> Column:
+    """``stars + 2 * forks`` as a bigint; a sum beyond 64 bits becomes the nearest bigint."""
+    total = stars.cast("decimal(20,0)") + forks.cast("decimal(20,0)") * 2
+    nearest = F.when(total.isNotNull(), F.greatest(F.lit(-(2**63)), F.least(F.lit(2**63 - 1), total)))
+    return nearest.cast("bigint")

@@ -11,15 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer is an optional sign followed by ASCII decimal digits, after trimming.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Text spellings of true and false, compared after trimming and lower-casing.
 _TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 _FALSE_WORDS = ["false", "f", "no", "n", "0"]
 # An ISO 8601 date or date-time: YYYY-MM-DD, optionally followed by a time part.
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 # A trailing zone designator: Z or a numeric offset.
-_HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_col(c: Column | str) -> Column:

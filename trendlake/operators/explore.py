@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions import parse_bool, parse_instant, parse_long, truncated_mean
+from trendlake.functions import engagement, parse_bool, parse_instant, parse_long, truncated_mean
 from trendlake.operators.ranking import top_k
 from trendlake.operators.silver import utc_date
 
@@ -63,7 +63,7 @@ def repo_engagement_tiers(repo_records: DataFrame) -> DataFrame:
         forks.alias("forks"),
     ).select(
         "*",
-        (F.col("stars") + F.lit(2) * F.col("forks")).alias("engagement_score"),
+        engagement(F.col("stars"), F.col("forks")).alias("engagement_score"),
         F.when(F.col("stars") >= 10000, "large").when(F.col("stars") >= 1000, "medium").otherwise("small").alias(
             "size_category"
         ),

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions import round_ratio_half_up, round_whole_half_up, truncated_mean
+from trendlake.functions import engagement, round_ratio_half_up, round_whole_half_up, truncated_mean
 from trendlake.operators.ranking import dense_rank_by, dense_rank_small, join_null_safe, ordered_positions, top_k
 
 
@@ -40,7 +40,7 @@ def top_repos(silver_repos: DataFrame, k: int = 100) -> DataFrame:
     is the share of the other rows with a strictly lower score. Ties at the cut go to the lower
     repo_id, then the later batch_date.
     """
-    hq = _hq(silver_repos).withColumn("engagement_score", F.col("stars") + F.lit(2) * F.col("forks"))
+    hq = _hq(silver_repos).withColumn("engagement_score", engagement(F.col("stars"), F.col("forks")))
     top = top_k(
         hq,
         k,

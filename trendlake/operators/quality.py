@@ -260,7 +260,7 @@ def raw_gate(spark: SparkSession, files: DataFrame, batch_date=None) -> DataFram
     empty = check_empty_records(spark, files, day, day).select("source", F.col("empty_records").alias("_empty"))
     j = readable.join(enough, "source", "left").join(keys, "source", "left").join(empty, "source", "left")
     enough_records = F.col("readable") & F.coalesce(F.col("_enough"), F.lit(False))
-    keys_present = enough_records & F.coalesce(F.col("_keys"), F.lit(False))
+    keys_present = F.col("readable") & F.coalesce(F.col("_keys"), F.lit(False))
     return j.select(
         "source",
         "file_found",

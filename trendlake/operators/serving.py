@@ -9,7 +9,7 @@ table's key so a limit never cuts ties arbitrarily.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import best_per_key, top_k
@@ -290,6 +290,13 @@ UNIQUE = {
 SERVING_TABLES = ["dim_repositories", "dim_models", *FACT_SOURCES]
 
 
+def broken_rules(table: str) -> Column:
+    """The not-null and length rules of a serving table that a row breaks, as ``rule:column``."""
+    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    rules += [(f"max_length:{c}", F.char_length(c) > n) for c, n in MAX_LENGTH.get(table, {}).items()]
+    return F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules]))
+
+
 def check_serving_contract(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
     """One row per (table, rule) with the number of violating rows."""
     parts = []

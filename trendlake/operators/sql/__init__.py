@@ -1,7 +1,7 @@
 """Expected results as SQL (DuckDB dialect) stating what the reports return, used to test them.
 
 Each ``<name>.sql`` file is one query over the landed tables registered as views under their
-names (``repo_records``, ``model_records``, ``paper_records``, ``raw_files``, ``api_pages``). A
+names (``repo_records``, ``watched_repos``, ``model_records``, ``paper_records``, ``raw_files``, ``api_pages``). A
 query that builds on others names them in a ``-- requires:`` line: the Silver definitions
 (``silver_*``, which are lists of common table expressions) or other queries (which become a
 common table expression under their own name). ``expected_sql`` resolves these recursively,
@@ -25,7 +25,7 @@ def _requires(body: str) -> list[str]:
 
 
 # Files that are lists of common table expressions rather than queries.
-_FRAGMENTS = {"silver_repos", "silver_models", "silver_papers", "silver_envelopes", "raw_records", "for_date_records"}
+_FRAGMENTS = {"silver_repos", "silver_models", "silver_papers", "silver_envelopes", "raw_records", "for_date_records", "all_repo_records"}
 
 
 def _is_fragment(name: str) -> bool:

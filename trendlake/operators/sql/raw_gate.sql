@@ -22,7 +22,7 @@ SELECT src.source,
        coalesce(s.file_count, 0) > 0 AS file_found,
        coalesce(s.all_readable, FALSE) AS readable,
        coalesce(s.all_readable AND s.n_records >= 50, FALSE) AS enough_records,
-       coalesce(s.all_readable AND s.n_records >= 50 AND len(f.missing) = 0, FALSE) AS keys_present,
+       coalesce(s.all_readable AND len(f.missing) = 0, FALSE) AS keys_present,
        CASE WHEN s.all_readable THEN CAST(coalesce(e.n, 0) AS BIGINT) END AS empty_records,
        coalesce(s.all_readable AND s.n_records >= 50 AND len(f.missing) = 0, FALSE) AS passed
 FROM src LEFT JOIN sets s ON s.source = src.source

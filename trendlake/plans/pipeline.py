@@ -9,7 +9,7 @@ so a rerun after a stop gives the same tables.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -179,16 +179,47 @@ def serving_load(spark: SparkSession, root: str, batch_date=None, run_ts=None, r
     return report
 
 
-def load_dimensions(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Replaces both dimensions from the newest Silver row of each repository and model."""
-    s = read_silver_tables(spark, root)
+def star_schema_load(spark: SparkSession, root: str, batch_date=None, run_ts=None, raise_on_failure: bool = True) -> DataFrame:
+    """Fills both dimensions and the ten facts from the Silver and Gold tables under ``root``.
+
+    Rows that break a not-null or length rule go to ``<root>/rejects/<table>`` with the rules they break. A table
+    whose other rows repeat a unique key fails and keeps its earlier contents. Every table is tried; the
+    report (``table_name``, ``status``, ``rows``, ``rejected``) is also written to ``<root>/reports/star_schema_load``
+    before ``JobFailed`` is raised for failed tables.
+    """
+    use_utc(spark)
+
+    def source(table: str) -> DataFrame | None:
+        if table == "dim_repositories":
+            return serving.dim_repositories(read_silver_table(spark, root, "github"), run_ts)
+        if table == "dim_models":
+            return serving.dim_models(read_silver_table(spark, root, "huggingface"), run_ts)
+        path = storage.gold_path(root, serving.FACT_SOURCES[table])
+        return serving.conform(storage.read_table(spark, path), table, batch_date, run_ts) if storage.table_exists(spark, path) else None
+
     rows = []
-    for name, df in (
-        ("dim_repositories", serving.dim_repositories(s["github"], run_ts)),
-        ("dim_models", serving.dim_models(s["huggingface"], run_ts)),
-    ):
-        rows.append((name, "ok", storage.write_table(df, storage.serving_path(root, name))))
-    return _report(spark, rows, "table_name string, status string, rows bigint")
+    for table in serving.SERVING_TABLES:
+        try:
+            loaded = source(table)
+            if loaded is None:
+                rows.append((table, "skipped", None, None))
+                continue
+            # Read several times below, so computed once.
+            checked = storage.settled(loaded.withColumn("broken_rules", serving.broken_rules(table)))
+            good = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
+            repeated = [c for c in serving.UNIQUE.get(table, []) if not good.groupBy(c).count().where("count > 1").isEmpty()]
+            if repeated:
+                raise CheckFailed(f"{table}: repeated values of {repeated}")
+            rejected = storage.write_table(checked.where(F.size("broken_rules") > 0), storage.layer_path(root, "rejects", table))
+            rows.append((table, "ok", storage.write_table(good, storage.serving_path(root, table)), rejected))
+        except Exception:  # every table is attempted
+            log.exception("Loading %s failed", table)
+            rows.append((table, "failed", None, None))
+    report = _report(spark, rows, "table_name string, status string, rows bigint, rejected bigint")
+    storage.write_table(report, storage.layer_path(root, "reports", "star_schema_load"))
+    if raise_on_failure and any(r[1] == "failed" for r in rows):
+        raise JobFailed(f"star schema load failed for {[r[0] for r in rows if r[1] == 'failed']}")
+    return report
 
 
 def read_serving(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
@@ -220,17 +251,18 @@ def rebuild_from_raw(
 
 
 def land_payloads(
-    spark: SparkSession, pages: DataFrame, raw_root: str, run_ts=None, max_records: int = DEFAULT_MAX_RECORDS
+    spark: SparkSession, pages: DataFrame | Sequence[DataFrame], raw_root: str, run_ts=None, max_records: int = DEFAULT_MAX_RECORDS
 ) -> DataFrame:
-    """Normalises pages, keeps first sightings and writes daily envelope files per source.
+    """Normalises the pages of one or several tables, keeps first sightings and writes daily envelope files.
 
     Report: source, batch_date, record_count, file_count for each day written.
     """
     use_utc(spark)
     run_ts = silver.run_timestamp(run_ts)
     rows = []
-    for source, recs in normalized_pages(pages).items():
-        firsts = first_sightings(recs, source)
+    tables = [normalized_pages(table) for table in ([pages] if isinstance(pages, DataFrame) else pages)]
+    for source in SILVER_BUILDERS:
+        firsts = first_sightings([t[source] for t in tables], source)
         if "request_label" not in firsts.columns:
             firsts = firsts.withColumn("request_label", F.lit(None).cast("string"))
         rows.append(envelope_rows(firsts, source, run_ts, max_records))
@@ -240,7 +272,7 @@ def land_payloads(
 
 def daily_refresh(
     spark: SparkSession,
-    pages: DataFrame,
+    pages: Sequence[DataFrame],
     root: str,
     batch_date,
     run_ts=None,
@@ -256,7 +288,7 @@ def daily_refresh(
     use_utc(spark)
     run_ts = silver.run_timestamp(run_ts)
     day = str(batch_date)
-    day_pages = pages.where(F.col("batch_date") == F.lit(day).cast("date"))
+    day_pages = [table.where(F.col("batch_date") == F.lit(day).cast("date")) for table in pages]
     raw_root = storage.raw_root(root)
     land_payloads(spark, day_pages, raw_root, run_ts, max_records)
     landed = rawf.read_raw_folder(spark, raw_root)

@@ -3,16 +3,18 @@
 ``tables_dir`` is the folder holding the landed tables (``repo_records``, ``model_records``,
 ``paper_records``, ``api_pages`` and ``raw_files`` as Parquet). Jobs that only report build
 Silver and Gold lazily from the records and return the result without writing; jobs that
-refresh tables write under a warehouse root (``root``, by default a folder per job under the
+refresh tables write under a warehouse root (``root``, by default a new folder per run under the
 session's ``spark.checkpoint.dir``) and return what they report or read back.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators import approx, explore, gold, history, quality, serving, silver
+from trendlake.operators import approx, explore, gold, history, networks, quality, quarantine, related, research_terms, serving, silver, versions
 from trendlake.plans import pipeline
 from trendlake.sources import api_pages as pages_src
 from trendlake.sources import raw_files as rawf
@@ -21,7 +23,8 @@ from trendlake.sources import storage
 
 
 def _root(spark: SparkSession, job: str, root: str | None) -> str:
-    return root if root else storage.layer_path(storage.warehouse_root(spark), job)
+    """The given folder, or a new one: a later run must not replace what an earlier one returned."""
+    return root if root else storage.layer_path(storage.warehouse_root(spark), job, uuid.uuid4().hex[:12])
 
 
 def _silver(spark: SparkSession, tables_dir: str, run_ts=None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -352,6 +355,14 @@ def serving_load(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=N
     return pipeline.serving_load(spark, root, batch_date, run_ts)
 
 
+def star_schema_load(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=None, root: str | None = None) -> DataFrame:
+    """Silver and Gold refreshed from the records, then both dimensions and the ten facts loaded by their rules."""
+    root = _root(spark, "star_schema_load", root)
+    run_ts = silver.run_timestamp(run_ts)
+    gold_refresh(spark, tables_dir, run_ts, root)
+    return pipeline.star_schema_load(spark, root, batch_date, run_ts)
+
+
 def _publish_serving(spark: SparkSession, table: str, df: DataFrame, publish: bool, root: str | None) -> DataFrame:
     """Replaces a serving table as a whole and returns it read back (``df`` without ``publish``)."""
     if not publish:
@@ -510,11 +521,12 @@ def land_payloads(spark: SparkSession, tables_dir: str, run_ts=None, root: str |
 def daily_refresh(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=None, root: str | None = None) -> DataFrame:
     """The daily run for one date (default: the newest of the daily pages) over the given envelopes.
 
-    The date's pages are those of both page tables, taken as one.
+    The date's pages are those of both page tables, taken as one; at the same place in the order of requests
+    those of ``api_pages`` come first.
     """
     root = _root(spark, "daily_refresh", root)
     daily = rec.read_daily_pages(spark, tables_dir)
-    pages = rec.read_api_pages(spark, tables_dir).withColumn("request_seq", F.col("request_seq").cast("bigint")).unionByName(daily)
+    pages = [rec.read_api_pages(spark, tables_dir), daily]
     day = batch_date if batch_date is not None else daily.agg(F.max("batch_date")).first()[0]
     return pipeline.daily_refresh(spark, pages, root, day, run_ts, existing_files=rec.read_raw_files(spark, tables_dir))
 
@@ -523,18 +535,11 @@ def daily_refresh(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=
 # Streams
 
 
-def _stream_root(spark: SparkSession, job: str, root: str | None) -> str:
-    """A fresh folder per run unless one is given: a stream resumes from its own progress."""
-    import uuid
-
-    return root if root else storage.layer_path(storage.warehouse_root(spark), job, uuid.uuid4().hex[:12])
-
-
 def stream_silver_repos(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Silver repos kept current by a stream over the repo record files, run until caught up."""
     from trendlake.streaming import silver_stream
 
-    root = _stream_root(spark, "stream_silver_repos", root)
+    root = _root(spark, "stream_silver_repos", root)
     return silver_stream.run_to_end(spark, "github", tables_dir, root, file_glob="repo_records.parquet")
 
 
@@ -542,7 +547,7 @@ def stream_silver_models(spark: SparkSession, tables_dir: str, root: str | None
     """Silver models kept current by a stream over the model record files, run until caught up."""
     from trendlake.streaming import silver_stream
 
-    root = _stream_root(spark, "stream_silver_models", root)
+    root = _root(spark, "stream_silver_models", root)
     return silver_stream.run_to_end(spark, "huggingface", tables_dir, root, file_glob="model_records.parquet")
 
 
@@ -550,7 +555,7 @@ def stream_paper_upsert(spark: SparkSession, tables_dir: str, root: str | None =
     """Silver papers upserted by paper id from a stream over the paper record files."""
     from trendlake.streaming import silver_stream
 
-    root = _stream_root(spark, "stream_paper_upsert", root)
+    root = _root(spark, "stream_paper_upsert", root)
     return silver_stream.run_to_end(spark, "arxiv", tables_dir, root, file_glob="paper_records.parquet")
 
 
@@ -558,7 +563,7 @@ def stream_land_payloads(spark: SparkSession, tables_dir: str, root: str | None
     """Envelopes landed by a stream over the page files; records per (source, date)."""
     from trendlake.streaming import land_stream
 
-    root = _stream_root(spark, "stream_land_payloads", root)
+    root = _root(spark, "stream_land_payloads", root)
     return land_stream.run_to_end(spark, tables_dir, root, file_glob="api_pages.parquet")
 
 
@@ -574,3 +579,59 @@ def repo_star_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tag occurrences of high-quality models per task and batch date, ranked."""
     return gold.model_tag_trends(_silver_models(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Relations and changes
+
+
+def related_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every repository the ten others most like it by topics."""
+    return related.related_repos(rec.read_repo_records(spark, tables_dir))
+
+
+def author_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each paper author is among co-authors."""
+    return networks.author_centrality(rec.read_paper_records(spark, tables_dir))
+
+
+def model_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every base model, all models derived from it."""
+    pipeline.use_utc(spark)
+    return networks.model_lineage(rec.read_model_records(spark, tables_dir))
+
+
+def research_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each month's papers that use a term."""
+    pipeline.use_utc(spark)
+    return research_terms.research_term_trends(rec.read_paper_records(spark, tables_dir))
+
+
+def _all_silver_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver repos of both tables of repository records."""
+    pipeline.use_utc(spark)
+    return silver.silver_repos(rec.read_repo_records(spark, tables_dir).unionByName(rec.read_watched_repos(spark, tables_dir)))
+
+
+def repo_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Dated versions of every repository's name, owner, language and license, written and read back."""
+    path = storage.layer_path(_root(spark, "repo_history", root), "history", "repositories")
+    storage.write_table(versions.repo_history(_all_silver_repos(spark, tables_dir)), path)
+    return storage.read_table(spark, path)
+
+
+def repo_language_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose language changed from one batch date to the next."""
+    return versions.repo_language_migration(_all_silver_repos(spark, tables_dir))
+
+
+def record_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every value that Silver loses; the records it drops are kept whole in a table per source."""
+    pipeline.use_utc(spark)
+    root = _root(spark, "record_quarantine", root)
+    lost = []
+    for table, source in rec.SOURCE_OF_TABLE.items():
+        records = rec.read_records(spark, tables_dir, table)
+        storage.write_table(quarantine.dropped_records(records, source), storage.layer_path(root, "quarantine", source))
+        lost.append(quarantine.lost_values(records, source))
+    return lost[0].unionByName(lost[1]).unionByName(lost[2])

@@ -8,6 +8,9 @@ a key holding null, which the defaults below depend on: an absent counter is 0,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,10 +157,14 @@ def normalized_pages(pages: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def first_sightings(records: DataFrame, source: str) -> DataFrame:
-    """Only the first sighting of each entity within a day, in request, page, position order."""
-    with_id = records.withColumn("_id", entity_id(source))
-    return best_per_key(with_id, ["batch_date", "_id"], sighting_order()).drop("_id")
+def first_sightings(tables: Sequence[DataFrame], source: str) -> DataFrame:
+    """Only the first sighting of each entity within a day, in request, page, position order.
+
+    The records may come from several page tables; at the same place in the order the earlier table counts.
+    """
+    placed = [t.withColumns({"_id": entity_id(source), "_table": F.lit(i)}) for i, t in enumerate(tables)]
+    order = [*sighting_order(), F.col("_table").asc()]
+    return best_per_key(reduce(DataFrame.unionByName, placed), ["batch_date", "_id"], order).drop("_id", "_table")
 
 
 def first_seen_dedup(pages: DataFrame) -> DataFrame:

@@ -72,6 +72,11 @@ def read_repo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, tables_dir, "repo_records")
 
 
+def read_watched_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of further repositories, whose metadata is followed; shaped like the repo records."""
+    return spark.read.schema(REPO_RECORDS).parquet(table_path(tables_dir, "watched_repos"))
+
+
 def read_model_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, tables_dir, "model_records")
 

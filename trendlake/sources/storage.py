@@ -56,6 +56,12 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, without its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     """The warehouse root: the given folder, else ``trendlake`` in the shared folder."""
     return root or f"{shared_root(spark).rstrip('/')}/trendlake"
