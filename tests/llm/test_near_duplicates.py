@@ -75,3 +75,30 @@ def test_all_similar_pairs_share_a_class(spark):
     assert all(loose[i] == loose[c] for i, c in found.items())
     kept = near_duplicates(docs).where("kept").count()
     assert kept == len(set(found.values()))
+
+
+def test_pairs_among_many_texts_with_a_common_passage(spark):
+    draw, words = random.Random(12), vocabulary(4000)
+    passage = prose(draw, words, 100)
+    texts = [f"{passage} {prose(draw, words, 60)}" for _ in range(1500)]
+    planted = draw.sample(range(1500), 200)
+    for i in planted:
+        parts = texts[i].split(" ")
+        parts[draw.randrange(105, 155)] = draw.choice(words)
+        parts[draw.randrange(105, 155)] = draw.choice(words)
+        texts.append(" ".join(parts))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, list(enumerate(texts)))).collect()}
+    sets = [_shingles(t) for t in texts]
+    pairs = [(i, 1500 + k) for k, i in enumerate(planted)]
+    alike = [len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs]
+    # A few pairs lie near the limit, where weights decide; and one in 1,600 may agree in no band.
+    sure = [p for p, s in zip(pairs, alike, strict=True) if s >= 0.83]
+    assert len(sure) > 150 and sum(found[a] != found[b] for a, b in sure) <= 1
+    assert len(set(found.values())) >= 1500
+
+
+def test_documents_without_ids(spark):
+    text = "these ten words make up one small text for testing"
+    rows = [(None, text), (None, text + " "), (None, "something else that is not like the other text"), (4, text + "\n"), (4, "a third text with the same id")]
+    found = sorted((r["class_id"] or 0, r["kept"]) for r in near_duplicates(table(spark, rows)).collect())
+    assert found == [(0, True), (4, False), (4, False), (4, True), (4, True)]

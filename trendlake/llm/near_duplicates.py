@@ -5,9 +5,9 @@ so that passages shared by much of the corpus say less. Improved consistent weig
 texts draw the same one with a probability equal to their similarity; texts that agree in a whole
 band of draws are compared in full. Within a band's group all texts are compared with one of them,
 never all with each other. Where that leaves a group unconnected, it is often because its texts
-share a common passage and little else. Further rounds compare each text with a few others of the
-group, and with a few of those that agree in a second band too, which few but similar texts do. They
-end when a round finds no new link. Equal texts are one node throughout.
+share a common passage and little else. The texts of such groups meet again through their rarest shingles: so
+many that similar texts always share one, and that a common passage is not among them unless it
+makes up nearly the whole text. Equal texts are one node throughout.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.components import components
@@ -30,7 +30,7 @@ SIMILAR = 0.8
 #: Draws that must all agree, and how many such sets there are: 0.8 is missed in 1 of 1,600 cases.
 BAND_SIZE, BANDS = 4, 14
 
-#: Texts of a group, drawn anew in each later round, with which the others are compared.
+#: Texts with a rare shingle with which the others that have it are compared first; then this many times more.
 CENTERS = 8
 
 #: Counters of the document frequency sketch, and the parts in which they are summed.
@@ -114,6 +114,11 @@ def inverse_frequency(counts: np.ndarray, n_docs: int) -> np.ndarray:
     return (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * np.log(share) / np.log(RARE)).astype(np.float32)
 
 
+def commonness(counts: np.ndarray) -> np.ndarray:
+    """How often each counter exceeds what rare shingles add to all of them, in powers of two."""
+    return np.log2(np.maximum(counts - 2 * counts.mean(), 1)).astype(np.uint8)
+
+
 def weighted(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found, count, before = shingles(texts)
     return found, (1 + np.log(count)) * idf[found % np.uint64(COUNTERS)], before
@@ -195,64 +200,100 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float)
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _mixed(placed: DataFrame) -> DataFrame:
-    """The groups (``band``) whose texts aren't yet all in one part of the graph."""
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    return placed.join(mixed.select("band"), "band")
+def _rarest(texts: DataFrame, idf: np.ndarray, common: np.ndarray, least: float) -> DataFrame:
+    """``node`` and its rarest shingles (``key``), of which two texts share one if they are similar.
+
+    Shingles are taken from the rarest on, until the others weigh less than ``least`` of the text. What similar
+    texts don't share weighs less than the rest, so the first shingle that they share is always taken.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                found, weights, before = weighted(part, idf)
+                row = row_of(before)
+                order = np.lexsort((found, common[found % np.uint64(COUNTERS)], row))
+                sums = running(weights[order], np.float64)
+                passed = sums[:-1] - sums[before[row]]
+                taken = np.flatnonzero(passed <= (1 - least + 1e-6) * (sums[before[row + 1]] - sums[before[row]]))
+                nodes = batch.column(0).slice(part.first, len(part)).take(pa.array(row[taken]))
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(found[order[taken]].view(np.int64))], ["node", "key"])
+
+    return texts.select("node", "text").mapInArrow(choose, "node long, key long")
+
+
+def _in_parts(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The ``members`` (``key``, ``node``) of groups whose texts aren't all in one ``part`` of the graph yet."""
+    placed = members.withColumn("part", F.col("node"))
+    if classes is not None:
+        placed = members.join(classes, "node", "left").select(*members.columns, F.coalesce("component", "node").alias("part"))
+    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return placed.join(mixed.select("key"), "key")
+
 
+def _pairs(groups: DataFrame, centers: DataFrame) -> DataFrame:
+    """The texts of each group, paired with those of its ``centers`` that lie in other parts."""
+    chosen = centers.select("key", F.col("node").alias("center"), F.col("part").alias("center_part"))
+    pairs = groups.join(chosen, "key").where("part <> center_part")
+    return pairs.select(F.least("center", "node").alias("a"), F.greatest("center", "node").alias("b")).distinct()
 
-def _agreeing_twice(placed: DataFrame) -> DataFrame:
-    """Groups of the texts that agree in two bands: a row per text and pair of its bands."""
-    of_text = placed.groupBy("node", "part").agg(F.sort_array(F.collect_set("band")).alias("own"))  # BANDS at most
-    pairs = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")
-    return of_text.select(F.explode(pairs).alias("band"), "node", "part")
+
+def _classes(members: DataFrame, texts: DataFrame, idf: np.ndarray, common: np.ndarray, least: float) -> DataFrame | None:
+    """``node`` and ``component`` of all texts that are linked to others; None without any link."""
+    classes: DataFrame | None = None
+
+    def link(pairs: DataFrame) -> None:
+        nonlocal classes
+        new = written(_similar(pairs, texts, idf, least), "similar-pairs")
+        if not new.isEmpty():
+            known = [] if classes is None else [classes.select(F.col("node").alias("a"), F.col("component").alias("b"))]
+            classes = components(reduce(DataFrame.unionByName, known, new))
+
+    groups = _in_parts(members, None)
+    link(_pairs(groups, groups.groupBy("key").agg(F.min("node").alias("node")).withColumn("part", F.col("node"))))
+
+    unsettled = _in_parts(members, classes).select("node").distinct()
+    rest, n = written(_rarest(texts.join(unsettled, "node"), idf, common, least), "rarest-shingles"), CENTERS
+    while True:
+        groups = written(_in_parts(rest, classes), "rarest-groups")
+        if groups.isEmpty():
+            return classes
+        first = Window.partitionBy("key").orderBy("node")
+        centers = groups.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n)
+        link(_pairs(groups, centers))
+        # Groups of up to n texts are done; in the others the centres are.
+        last = centers.where(F.col("place") == n).select("key", F.col("node").alias("last"))
+        rest, n = groups.join(last, "key").where("node > last").select("key", "node"), n * CENTERS
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """The class of near duplicates of every row of ``docs``.
 
-    Returns ``doc_id``, ``class_id`` (the lowest id of the class) and ``kept`` (true for that id).
+    Returns ``doc_id``, ``class_id`` (the lowest id of the class, null if it has none) and ``kept``, which is true for
+    one text of the class only, that of the lowest id; rows equal to it in id and text are kept too.
     Texts of equal words in equal order are similar, whatever the white space; null and empty texts
     are one class. A class is connected by links of at least ``least``; its ends may be less alike.
     """
-    idf = inverse_frequency(*_document_frequency(docs))
+    counts, n_docs = _document_frequency(docs)
+    idf = inverse_frequency(counts, n_docs)
     signed = written(_signatures(docs, idf), "signatures")
     nodes = signed.groupBy("node").agg(F.any_value("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
-    banded = written(nodes.select("node", "doc_id", F.explode("bands").alias("band")), "bands")
-    groups = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = written(banded.join(groups, "band"), "band-members")
+    banded = written(nodes.select("node", "doc_id", F.explode("bands").alias("key")), "bands")
+    groups = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = written(banded.join(groups, "key"), "band-members")
     wanted = members.select("doc_id", "node").distinct()
     known = docs.select(F.col("doc_id").alias("_id"), node().alias("_node"), "text")
     texts = written(
         known.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_node") == F.col("node"))).select("node", "text").dropDuplicates(["node"]),
         "candidate-texts",
     )
-    members = members.select("band", "node")
-    classes, step = None, 0
-    while True:
-        if classes is None:
-            groups = members.withColumn("part", F.col("node"))
-        else:
-            groups = members.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
-        if step:
-            groups = _mixed(groups)
-            groups = groups.unionByName(_mixed(_agreeing_twice(groups)))
-        ranks = [F.xxhash64("node", F.lit(step * CENTERS + k)) for k in range(CENTERS if step else 1)]
-        lowest = [F.min(F.struct(rank.alias("rank"), F.col("node").alias("center"), F.col("part").alias("center_part"))) for rank in ranks]
-        centers = groups.groupBy("band").agg(F.array(*lowest).alias("best")).select("band", F.inline("best"))
-        pairs = groups.join(centers, "band").where("part <> center_part")
-        pairs = pairs.select(F.least("center", "node").alias("a"), F.greatest("center", "node").alias("b")).distinct()
-        new = written(_similar(pairs, texts, idf, least), "similar-pairs")
-        step += 1
-        if not new.isEmpty():
-            known_links = [] if classes is None else [classes.select(F.col("node").alias("a"), F.col("component").alias("b"))]
-            classes = components(reduce(DataFrame.unionByName, known_links, new))
-        elif step > 1:
-            break
+    classes = _classes(members.select("key", "node"), texts, idf, commonness(counts), least)
     placed = signed.select("doc_id", "node")
     if classes is None:
         placed = placed.withColumn("class", F.col("node"))
     else:
-        placed = placed.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class"))
-    lowest = placed.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(lowest, "class").select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        placed = placed.join(classes, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("class"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
+    lowest = placed.groupBy("class").agg(first).select("class", F.col("first.doc_id").alias("class_id"), F.col("first.node").alias("first_node"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("node") == F.col("first_node"))
+    return placed.join(lowest, "class").select("doc_id", "class_id", kept.alias("kept"))
