@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators import approx, explore, gold, history, networks, quality, quarantine, related, research_terms, serving, silver, versions
+from trendlake.operators import approx, explore, gold, history, networks, phases, quality, quarantine, related, research_terms, serving, silver, versions
 from trendlake.plans import pipeline
 from trendlake.sources import api_pages as pages_src
 from trendlake.sources import raw_files as rawf
@@ -607,10 +607,19 @@ def research_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return research_terms.research_term_trends(rec.read_paper_records(spark, tables_dir))
 
 
+def _all_repo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rec.read_repo_records(spark, tables_dir).unionByName(rec.read_watched_repos(spark, tables_dir))
+
+
 def _all_silver_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver repos of both tables of repository records."""
     pipeline.use_utc(spark)
-    return silver.silver_repos(rec.read_repo_records(spark, tables_dir).unionByName(rec.read_watched_repos(spark, tables_dir)))
+    return silver.silver_repos(_all_repo_records(spark, tables_dir))
+
+
+def star_growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star history of every repository in phases of steady growth."""
+    return phases.star_growth_phases(_all_repo_records(spark, tables_dir))
 
 
 def repo_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
