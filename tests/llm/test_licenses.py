@@ -53,3 +53,41 @@ def test_home_pages_cover_their_own_site_only(spark):
         "one.example/index": "MIT", "one.example/a/b": "MIT", "two.example/index": "Apache-2.0", "two.example/c": "Apache-2.0",
         "three.example/d": None, "three.example/docs/index": "MIT", "three.example/docs/e": "MIT", None: found[None],
     }
+
+
+BSD = """Copyright (c) 2020 A Name
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation.
+"""
+ENDORSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GNU = """This {what} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation, {version}.
+"""
+
+
+def test_variants_and_several_licence_files(spark):
+    later = "either version {} of the License, or (at your option) any later version"
+    files = {
+        "a/LICENSE": BSD, "b/LICENSE": BSD + ENDORSE, "c/x.py": GNU.format(what="program", kind="", version=later.format(3)),
+        "d/x.py": GNU.format(what="library", kind="Lesser ", version=later.format(2.1)), "e/x.py": GNU.format(what="program", kind="", version="version 3 of the License"),
+        "f/LICENSE-MIT": "Licensed under the MIT license.", "f/LICENSE-APACHE": "Licensed under the Apache License, Version 2.0.", "f/main.rs": "fn main() {}",
+    }
+    rows = table(spark, [(i, p, t) for i, (p, t) in enumerate(files.items())], "page_id int, path string, text string")
+    found = license_scan(rows, ["page_id"])
+    assert found.columns == ["page_id", "path", "license", "cosine", "inherited_from"]
+    assert {r["path"]: r["license"] for r in found.collect()} == {
+        "a/LICENSE": "BSD-2-Clause", "b/LICENSE": "BSD-3-Clause", "c/x.py": "GPL-3.0-or-later", "d/x.py": "LGPL-2.1-or-later", "e/x.py": "GPL-3.0-only",
+        "f/LICENSE-MIT": "MIT", "f/LICENSE-APACHE": "Apache-2.0", "f/main.rs": "Apache-2.0 OR MIT",
+    }

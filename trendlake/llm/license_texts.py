@@ -29,8 +29,11 @@ LICENSE_TEXTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
         "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
-    "BSD-3-Clause": (
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",),
+    # The wording of both BSD licences; the clause on endorsement tells them apart.
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met: Neither the name of the copyright holder nor the names of its contributors may be used to endorse products.",
     ),

@@ -9,7 +9,7 @@ the only one that its files name.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ _LINE[[10, 60, 62]] = False
 _MARKS = np.zeros(256, np.int64)
 _MARKS[[35, 37, 59]], _MARKS[[45, 47]], _MARKS[42] = 2, 1, -1000
 
+#: Words that tell variants of a licence apart.
+_VARIANT_WORDS = ("lesser", "affero", "later", "endorse", "3", "2", "1")
+
 _NAMES = [name for name, texts in LICENSE_TEXTS.items() for _ in texts]
 _TEXTS = [text for texts in LICENSE_TEXTS.values() for text in texts]
 
@@ -44,6 +47,7 @@ def _vocabulary() -> tuple[np.ndarray, np.ndarray]:
         own, n = np.unique(part.words(_WORD, fold_case=True)[0], return_counts=True)
         words.append(own)
         counts.append(n)
+    words.append(next(slices(pa.array([" ".join(_VARIANT_WORDS)]))).words(_WORD, fold_case=True)[0])
     vocabulary = np.unique(np.concatenate(words))
     table = np.zeros((len(vocabulary), len(_TEXTS)))
     for k, (own, n) in enumerate(zip(words, counts)):
@@ -52,6 +56,7 @@ def _vocabulary() -> tuple[np.ndarray, np.ndarray]:
 
 
 _WORDS, _TABLE = _vocabulary()
+_VARIANT_PLACES = np.searchsorted(_WORDS, [next(slices(pa.array([w]))).words(_WORD, fold_case=True)[0][0] for w in _VARIANT_WORDS])
 #: Tags within running text.
 _INLINE = np.sort(next(slices(pa.array(["a abbr b br code em font i small span strong u"]))).words(_WORD, fold_case=True)[0])
 
@@ -130,8 +135,32 @@ def _inverse_frequency(files: DataFrame) -> np.ndarray:
     return np.append(weights, np.median(weights))
 
 
-def own_licenses(files: DataFrame) -> DataFrame:
-    """``path``, and the best matching licence of each file with its cosine; null where none matches."""
+def _variant(name: str, paragraph: set[str], text: set[str]) -> str:
+    """The variant of a licence that a matching paragraph names, by the variant words in it and in the whole text.
+
+    The GNU licences differ in kind, version and whether later versions are allowed too; BSD licences in the clause on
+    endorsement, which has a paragraph of its own. A notice that only points to a licence file stays as it is.
+    """
+    if name == "BSD":
+        return "BSD-3-Clause" if "endorse" in text else "BSD-2-Clause"
+    if "GPL-" not in name:
+        return name
+    kind = "LGPL" if "lesser" in paragraph else "AGPL" if "affero" in paragraph else "GPL"
+    version = "3.0" if "3" in paragraph else "2.1" if {"2", "1"} <= paragraph and kind == "LGPL" else "2.0" if "2" in paragraph else name.split("-")[1]
+    return f"{kind}-{version}-{'or-later' if 'later' in paragraph else 'only'}"
+
+
+def _variant_words(found: np.ndarray, owner: np.ndarray) -> dict[int, set[str]]:
+    """The variant words of each ``owner`` (a paragraph or a text) that has any."""
+    out: dict[int, set[str]] = {}
+    for place, word in zip(_VARIANT_PLACES.tolist(), _VARIANT_WORDS):
+        for o in np.unique(owner[found[:, 0] == place]).tolist():
+            out.setdefault(o, set()).add(word)
+    return out
+
+
+def own_licenses(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys``, ``path``, and the best matching licence of each file with its cosine; null where none matches."""
     idf = _inverse_frequency(files)
     vectors = _TABLE * idf[:-1, None]
     vectors /= np.linalg.norm(vectors, axis=0)
@@ -152,33 +181,39 @@ def own_licenses(files: DataFrame) -> DataFrame:
                 dots = np.zeros((len(paragraphs), len(_TEXTS)))
                 np.add.at(dots, index, vectors[found[own, 0]] * weight[own, None])
                 cosine = dots / length[paragraphs, None] if len(paragraphs) else dots
+                in_paragraph, in_text = _variant_words(found, found[:, 1]), _variant_words(found, rows[found[:, 1]])
                 name, value = [None] * len(part), [None] * len(part)
-                for p, scores in zip(rows[paragraphs].tolist(), cosine):
+                for paragraph, p, scores in zip(paragraphs.tolist(), rows[paragraphs].tolist(), cosine):
                     k = int(np.argmax(scores))
                     if scores[k] >= LEAST_COSINE and (value[p] is None or scores[k] > value[p]):
-                        name[p], value[p] = _NAMES[k], float(scores[k])
+                        name[p], value[p] = _variant(_NAMES[k], in_paragraph.get(paragraph, set()), in_text.get(p, set())), float(scores[k])
                 names += name
                 best += value
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(best, pa.float64())], ["path", "license", "cosine"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *batch.columns[2:], pa.array(names, pa.string()), pa.array(best, pa.float64())], ["path", *keys, "license", "cosine"]
+            )
 
-    return files.select("path", "text").mapInArrow(match, "path string, license string, cosine double")
+    kinds = "".join(f"`{k}` {files.schema[k].dataType.simpleString()}, " for k in keys)
+    return files.select("path", "text", *keys).mapInArrow(match, f"path string, {kinds}license string, cosine double").select(*keys, "path", "license", "cosine")
 
 
-def license_scan(files: DataFrame) -> DataFrame:
+def license_scan(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The licence of every file, its own or inherited.
 
-    ``files`` has ``path`` (parts joined by ``/``) and ``text``. Returns ``path``, ``license`` (SPDX
-    identifier), ``cosine`` (null if inherited) and ``inherited_from`` (the directory, empty for the
-    root). All three are null for a file that no licence covers; a null path inherits nothing. Each
-    input row gives one row.
+    ``files`` has ``path`` (parts joined by ``/``), ``text`` and the columns ``keys``, which are kept. Returns these,
+    ``path``, ``license`` (SPDX identifier), ``cosine`` (null if inherited) and ``inherited_from`` (the directory,
+    empty for the root). The last three are null for a file that no licence covers; a null path inherits
+    nothing, and null or empty texts have no licence of their own. Texts are read whole. Where licence files
+    of one directory name several licences, any of them may be chosen: ``Apache-2.0 OR MIT``. Each input
+    row gives one row.
     """
     parent = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.when(F.col("path").isNotNull(), F.lit("")))
-    own = written(own_licenses(files).withColumn("dir", parent), "own-licenses")
+    own = written(own_licenses(files, keys).withColumn("dir", parent), "own-licenses")
     is_file = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE)
     named = own.where("license is not null and dir is not null").groupBy("dir").agg(
-        F.min(F.when(is_file, F.col("license"))).alias("filed"), F.min("license").alias("low"), F.max("license").alias("high")
+        F.sort_array(F.collect_set(F.when(is_file, F.col("license")))).alias("files"), F.min("license").alias("low"), F.max("license").alias("high")
     )
-    declared = named.select(F.col("dir").alias("above"), F.coalesce("filed", F.when(F.col("low") == F.col("high"), F.col("low"))).alias("inherited")).where("inherited is not null")
+    declared = named.select(F.col("dir").alias("above"), F.coalesce(F.when(F.size("files") > 0, F.array_join("files", " OR ")), F.when(F.col("low") == F.col("high"), F.col("low"))).alias("inherited")).where("inherited is not null")
     parts = F.split("dir", "/")
     ancestors = own.where("dir is not null").select("dir").distinct().select(
         "dir", F.explode(F.concat(F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/")))).alias("above")
@@ -186,7 +221,7 @@ def license_scan(files: DataFrame) -> DataFrame:
     nearest = ancestors.distinct().join(declared, "above").groupBy("dir").agg(F.max_by(F.struct("above", "inherited"), F.length("above")).alias("from"))
     inherits = F.col("license").isNull()
     return own.join(nearest, "dir", "left").select(
-        "path", F.coalesce("license", "from.inherited").alias("license"), "cosine", F.when(inherits, F.col("from.above")).alias("inherited_from")
+        *keys, "path", F.coalesce("license", "from.inherited").alias("license"), "cosine", F.when(inherits, F.col("from.above")).alias("inherited_from")
     )
 
 

@@ -20,7 +20,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence of every web page, its own or its site's."""
-    return licenses.license_scan(licenses.site_paths(_table(spark, tables_dir, "pages")))
+    return licenses.license_scan(licenses.site_paths(_table(spark, tables_dir, "pages")), ["page_id"])
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
