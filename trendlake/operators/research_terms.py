@@ -12,10 +12,10 @@ from trendlake.operators.silver import utc_date
 TERM = r"([\p{L}\p{M}\p{Nd}]+)"
 
 
-def terms(text: Column) -> Column:
-    """The different lower-cased terms of over two characters in a text."""
+def terms(text: Column, shortest: int = 3) -> Column:
+    """The different lower-cased terms of at least ``shortest`` characters in a text."""
     found = F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(1)), F.lower)
-    return F.array_distinct(F.filter(found, lambda t: F.char_length(t) > 2))
+    return F.array_distinct(F.filter(found, lambda t: F.char_length(t) >= shortest))
 
 
 def research_term_trends(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators import approx, explore, gold, history, networks, phases, quality, quarantine, related, research_terms, serving, silver, versions
+from trendlake.operators import approx, catalog, explore, gold, history, networks, phases, quality, quarantine, related, research_terms, schema_drift, serving, silver, versions
 from trendlake.plans import pipeline
 from trendlake.sources import api_pages as pages_src
 from trendlake.sources import raw_files as rawf
@@ -644,3 +644,16 @@ def record_quarantine(spark: SparkSession, tables_dir: str, root: str | None = N
         storage.write_table(quarantine.dropped_records(records, source), storage.layer_path(root, "quarantine", source))
         lost.append(quarantine.lost_values(records, source))
     return lost[0].unionByName(lost[1]).unionByName(lost[2])
+
+
+def raw_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields of the landed records appear, vanish or change type from one batch date to the next."""
+    return schema_drift.raw_schema_drift(rec.read_raw_files(spark, tables_dir))
+
+
+def catalog_search(spark: SparkSession, tables_dir: str, phrases=catalog.PHRASES, n: int = catalog.HITS, root: str | None = None) -> DataFrame:
+    """The best hits of each source for some phrases, from a term index written for further searches."""
+    path = storage.layer_path(_root(spark, "catalog_search", root), "index", "terms")
+    index = catalog.term_index({source: rec.read_records(spark, tables_dir, table) for table, source in rec.SOURCE_OF_TABLE.items()})
+    index.repartitionByRange("source", "term").sortWithinPartitions("source", "term").write.mode("overwrite").parquet(path)
+    return catalog.catalog_search(spark, storage.read_table(spark, path), phrases, n)
