@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import gold, serving, silver
-from trendlake.operators.quality import CheckFailed, raise_if_failed, raw_gate
+from trendlake.operators.quality import CheckFailed, check_min_records, check_raw_readable, check_required_keys, raise_if_failed, raw_gate
 from trendlake.sources import raw_files as rawf
 from trendlake.sources import storage
 from trendlake.sources.api_pages import first_sightings, normalized_pages
@@ -253,21 +253,60 @@ def rebuild_from_raw(
 def land_payloads(
     spark: SparkSession, pages: DataFrame | Sequence[DataFrame], raw_root: str, run_ts=None, max_records: int = DEFAULT_MAX_RECORDS
 ) -> DataFrame:
-    """Normalises the pages of one or several tables, keeps first sightings and writes daily envelope files.
+    """Lands the pages of one or several tables as daily envelope files.
 
     Report: source, batch_date, record_count, file_count for each day written.
     """
     use_utc(spark)
+    return write_envelopes(spark, page_envelopes([pages] if isinstance(pages, DataFrame) else pages, run_ts, max_records), raw_root)
+
+
+def page_envelopes(pages: Sequence[DataFrame], run_ts=None, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
+    """The daily envelopes of one or several page tables: records normalised, first sightings only."""
     run_ts = silver.run_timestamp(run_ts)
+    tables = [normalized_pages(table) for table in pages]
     rows = []
-    tables = [normalized_pages(table) for table in ([pages] if isinstance(pages, DataFrame) else pages)]
     for source in SILVER_BUILDERS:
         firsts = first_sightings([t[source] for t in tables], source)
         if "request_label" not in firsts.columns:
             firsts = firsts.withColumn("request_label", F.lit(None).cast("string"))
         rows.append(envelope_rows(firsts, source, run_ts, max_records))
-    envelopes = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return write_envelopes(spark, envelopes, raw_root)
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def backfill_missing_days(
+    spark: SparkSession, files: DataFrame, pages: Sequence[DataFrame], root: str, from_date, to_date, run_ts=None
+) -> DataFrame:
+    """Lands the days of a range that have no envelope, from stored pages, and rebuilds all tables.
+
+    ``files`` are the envelopes landed elsewhere; those under ``<root>/raw`` count too. New envelopes go there if they
+    hold enough records with the required keys, else to ``<root>/rejected``, which nothing reads. Report: source,
+    batch_date, record_count and status (``filled``, ``rejected`` or ``no_records``) for each missing day.
+    """
+    use_utc(spark)
+    run_ts, day = silver.run_timestamp(run_ts), ["source", "batch_date"]
+    raw_root, rejected_root = storage.raw_root(root), storage.layer_path(root, "rejected")
+    known = files.select("path", "source", "body").unionByName(rawf.read_raw_folder(spark, raw_root))
+    # One row per source and date of the range at most, here and in ``good``.
+    gaps = storage.settled(check_raw_readable(spark, known, from_date, to_date).where(~F.col("file_found")).select(*day))
+    missed = [table.join(F.broadcast(gaps), day, "left_semi") for table in pages]
+    envelopes = storage.settled(page_envelopes(missed, run_ts))
+
+    name = F.format_string("%s/%s_%s.part-%05d.json", "source", "source", "batch_date", "chunk")
+    landed = envelopes.select(name.alias("path"), "source", "body")
+    passed = [check(spark, landed, from_date, to_date).where("passed").select(*day) for check in (check_min_records, check_required_keys)]
+    good = storage.settled(passed[0].join(passed[1], day))
+    for target, how in ((raw_root, "left_semi"), (rejected_root, "left_anti")):
+        same = (envelopes["source"] == good["source"]) & (envelopes["batch_date"].cast("date") == good["batch_date"])
+        write_envelopes(spark, envelopes.join(F.broadcast(good), same, how), target)
+
+    counts = envelopes.groupBy("source", F.col("batch_date").cast("date").alias("batch_date")).agg(F.sum("record_count").alias("record_count"))
+    status = F.when(F.col("record_count").isNull(), "no_records").when(F.col("good"), "filled").otherwise("rejected")
+    report = gaps.join(counts, day, "left").join(good.withColumn("good", F.lit(True)), day, "left").select(
+        *day, F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count"), status.alias("status")
+    )
+    rebuild_from_raw(spark, files.select("path", "source", "body").unionByName(rawf.read_raw_folder(spark, raw_root)), root, run_ts)
+    return report
 
 
 def daily_refresh(

@@ -531,6 +531,15 @@ def daily_refresh(spark: SparkSession, tables_dir: str, batch_date=None, run_ts=
     return pipeline.daily_refresh(spark, pages, root, day, run_ts, existing_files=rec.read_raw_files(spark, tables_dir))
 
 
+def backfill_missing_days(
+    spark: SparkSession, tables_dir: str, from_date=quality.DEFAULT_FROM, to_date=quality.DEFAULT_TO, run_ts=None, root: str | None = None
+) -> DataFrame:
+    """Days on which a source was never landed, filled from the stored pages; all tables rebuilt after."""
+    root = _root(spark, "backfill_missing_days", root)
+    pages = [rec.read_api_pages(spark, tables_dir), rec.read_daily_pages(spark, tables_dir)]
+    return pipeline.backfill_missing_days(spark, rec.read_raw_files(spark, tables_dir), pages, root, from_date, to_date, run_ts)
+
+
 # ---------------------------------------------------------------------------------------------
 # Streams
 
