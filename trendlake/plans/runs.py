@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators import approx, catalog, explore, gold, history, networks, phases, quality, quarantine, related, research_terms, schema_drift, serving, silver, versions
+from trendlake.operators import approx, catalog, explore, forecast, gold, history, networks, phases, quality, quarantine, related, research_terms, schema_drift, serving, silver, versions
 from trendlake.plans import pipeline
 from trendlake.sources import api_pages as pages_src
 from trendlake.sources import raw_files as rawf
@@ -666,3 +666,8 @@ def catalog_search(spark: SparkSession, tables_dir: str, phrases=catalog.PHRASES
     index = catalog.term_index({source: rec.read_records(spark, tables_dir, table) for table, source in rec.SOURCE_OF_TABLE.items()})
     index.repartitionByRange("source", "term").sortWithinPartitions("source", "term").write.mode("overwrite").parquet(path)
     return catalog.catalog_search(spark, storage.read_table(spark, path), phrases, n)
+
+
+def download_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Every model's downloads on each of the next 30 days."""
+    return forecast.download_forecast(rec.read_model_records(spark, tables_dir), as_of)
