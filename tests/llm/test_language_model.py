@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.corpus import table, vocabulary
-from trendlake.llm.language_model import FrequencyFilter, model_scores
+from trendlake.llm.language_model import PRIOR, FrequencyFilter, model_scores
 
 
 def test_counts_come_back_within_a_level():
@@ -41,5 +41,17 @@ def test_base_scores_are_exact_and_pairs_help(spark):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in own)
         assert abs(found[i]["base_score"] - base) < 1e-6 * max(1, -base)
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"], found[i]["held_out"]) == (len(own), sum(counts[w] > 0 for w in own), total, held[i])
+    pairs = Counter(p for t, out in zip(tokens, held) if not out for p in zip(["\n", *t], t))
+    excess = []
+    for i, own in enumerate(tokens):
+        score = 0
+        for a, b in zip(["\n", *own], own):
+            level = math.floor(math.log(pairs[a, b], 1.5) + 1e-9) if pairs[a, b] else None
+            known = 0 if level is None else math.ceil(1.5**level)
+            score += math.log10((known + PRIOR * (counts[b] + 0.1) / (total + 0.1 * (kinds + 1))) / (counts[a] + PRIOR))
+        excess.append(found[i]["score"] - score)
+    # The filter never loses a count, and few pairs come back a level too high.
+    assert min(excess) > -1e-6 and sum(excess) < 0.01 * -sum(r["score"] for r in found.values())
+    assert sum(e < 1e-6 for e in excess) > 0.5 * len(excess)
     out = [found[i] for i in range(len(texts)) if held[i]]
     assert sum(r["score"] for r in out) > 0.6 * sum(r["base_score"] for r in out)

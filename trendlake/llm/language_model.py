@@ -1,11 +1,11 @@
 """Log probabilities of whole texts under a smoothed bigram model of the corpus.
 
-The corpus is cut in blocks. Each block keeps its own vocabulary, so that word counts travel between
-blocks once per different word and not once per occurrence. Single words have exact counts. Pairs of
-words are held in a log-frequency Bloom filter: a pair of count c is entered once for each level up
-to the logarithm of c, and probing level after level until one is missing gives its count back. Only
-pairs and words above a fixed share of the corpus are entered, which bounds the filter that every
-worker gets, whatever the size of the corpus.
+The corpus is cut in blocks. Each block keeps its own vocabulary and sends every different word and pair
+of words once, packed, to the slice that its hash belongs to. A slice adds up exact counts of its words, and
+holds those of its pairs in a log-frequency Bloom filter: a pair of count c is entered once for each level up
+to the logarithm of c, and probing level after level until one is missing gives its count back. Every
+pair of the corpus is entered. Slices have about the same size whatever the size of the corpus, which only sets
+their number, and each is probed with the pairs that fall into it.
 """
 
 from __future__ import annotations
@@ -25,15 +25,14 @@ from trendlake.llm.training import held_out
 from trendlake.llm.words import mix, row_of, slices
 
 BLOCK_BYTES = 16 << 20
+#: Words or pairs, counted once per block, that one slice takes on average.
+SLICE_KEYS = 1 << 20
 #: Added to every count, and the number of unseen words that share what is left.
 ADDED = 0.1
-#: Least share of all tokens for a word to take part in pairs, and for a pair to be kept.
-WORD_SHARE, PAIR_SHARE = 1e-5, 1e-6
-#: Part of a pair's frequency that is left to single words.
-BACK_OFF = 0.3
+#: Single words weigh as much in a prediction as this many observations of the word before.
+PRIOR = 100.0
 
 END = mix(np.array([1], np.uint64))[0]
-_TOTAL = np.uint64(0xA5A5A5A5)
 
 
 @dataclass(frozen=True)
@@ -41,12 +40,12 @@ class FrequencyFilter:
     """Approximate counts, never too low by more than one level and rarely too high."""
 
     bits: np.ndarray
-    least: float  # count of level 1
+    least: float = 1.0  # count of level 1
     base: float = 1.5
     probes: int = 8
 
     @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, least: float) -> FrequencyFilter:
+    def of(cls, keys: np.ndarray, counts: np.ndarray, least: float = 1.0) -> FrequencyFilter:
         empty = cls(np.zeros(0, np.uint8), least)
         levels = 1 + np.floor(np.log(np.maximum(counts / least, 1.0)) / np.log(empty.base) + 1e-9).astype(np.int64)
         size = max(64, int(levels.sum() * empty.probes / np.log(2)))
@@ -75,25 +74,31 @@ class FrequencyFilter:
             level += 1
         return out
 
-    def counts(self, keys: np.ndarray, above: bool = False) -> np.ndarray:
-        """The lowest count of each key's level, or with ``above`` the lowest of the next; 0 if absent."""
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The lowest whole count of each key's level; 0 if absent."""
         found = self.levels(keys)
-        return np.where(found > 0, self.least * self.base ** (found - (0 if above else 1)), 0.0)
+        return np.where(found > 0, np.ceil(self.least * self.base ** (found - 1.0)), 0.0)
 
 
-def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers, compressed byte by byte: first all lowest bytes, then all next ones."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(image: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(image), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
     """The corpus as rows of many documents: their tokens as places in the block's own vocabulary.
 
-    ``counts`` are those in documents that the model learns from. Every text ends with an end token.
+    ``counts`` are those in documents that the model learns from, and ``learned`` is their sum. Every text ends
+    with an end token.
     """
     kind = docs.schema["doc_id"].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1)
         first, size = TaskContext.get().partitionId() << 32, 0
         ids, held, tokens, lengths = [], [], [], []
 
@@ -105,10 +110,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
             own_ids = pa.concat_arrays(ids)
             row = [
                 pa.array([first]), pa.ListArray.from_arrays(pa.array([0, len(own_ids)], pa.int32()), own_ids), pa.array([out.tolist()]), pa.array([length]),
-                pa.array([words.view(np.int64)]), pa.array([counts]), pa.array([press.compress(places.astype(np.int32).tobytes())]),
+                pa.array([words.view(np.int64)]), pa.array([_packed(counts.astype(np.uint32))], pa.binary()), pa.array([_packed(places.astype(np.uint32))], pa.binary()),
+                pa.array([len(places)]), pa.array([int(counts.sum())]),
             ]
             first, size, ids, held, tokens, lengths = first + 1, 0, [], [], [], []
-            return pa.RecordBatch.from_arrays(row, ["block", "doc_ids", "held_out", "lengths", "words", "counts", "tokens"])
+            return pa.RecordBatch.from_arrays(row, ["block", "doc_ids", "held_out", "lengths", "words", "counts", "tokens", "size", "learned"])
 
         for batch in batches:
             for part in slices(batch.column(2)):
@@ -124,50 +130,75 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if ids:
             yield block()
 
-    schema = f"block long, doc_ids array<{kind.simpleString()}>, held_out array<boolean>, lengths array<long>, words array<long>, counts array<long>, tokens binary"
+    schema = f"block long, doc_ids array<{kind.simpleString()}>, held_out array<boolean>, lengths array<long>, words array<long>, counts binary, tokens binary, size long, learned long"
     return docs.select("doc_id", held_out(folds=10).alias("held_out"), "text").mapInArrow(cut, schema)
 
 
-def _unpacked(words, image: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return words.to_numpy().view(np.uint64), np.frombuffer(zstandard.ZstdDecompressor().decompress(image), np.int32)
+class _Block:
+    """The tokens of one block, and its different pairs in the order in which slices take them."""
+
+    def __init__(self, row: pa.RecordBatch, pair_slices: int):
+        self.words = row.column("words")[0].values.to_numpy().view(np.uint64)
+        self.places = _unpacked(row.column("tokens")[0].as_py(), np.uint32).astype(np.int64)
+        self.length = row.column("lengths")[0].values.to_numpy()
+        self.before = np.concatenate([[np.searchsorted(self.words, END)], self.places[:-1]])
+        pair, of_token = np.unique(self.before * len(self.words) + self.places, return_inverse=True)
+        first, second = self.words[pair // len(self.words)], self.words[pair % len(self.words)]
+        hashes, slices = mix(first * np.uint64(0x9E3779B97F4A7C15) + second), np.uint64(pair_slices)
+        # 32 bits of the hash tell the pairs of a slice apart, since its size is bounded.
+        keys = (hashes % slices) << np.uint64(32) | (hashes // slices) & np.uint64(0xFFFFFFFF)
+        order = np.argsort(keys, kind="stable")
+        self.pair_slice, self.pair_keys = (keys[order] >> np.uint64(32)).astype(np.int64), keys[order].astype(np.uint32)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.pair_of_token = rank[of_token]
 
 
-def _pair_counts(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often frequent words (sorted hashes) follow each other in the texts to learn from."""
+def _counted(blocks: DataFrame, word_slices: int, pair_slices: int) -> DataFrame:
+    """For each block and slice the corpus counts of the block's words (exact) or pairs (by level).
+
+    ``slice`` numbers the slices of words from 0 and those of pairs from -1 downwards. ``kinds`` is the number of
+    different training words of a slice, on one of its rows.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                words, places = _unpacked(batch.column(0)[k].values, batch.column(3)[k].as_py())
-                length = batch.column(1)[k].values.to_numpy()
-                learn = np.repeat(~batch.column(2)[k].values.to_numpy(zero_copy_only=False).astype(bool), length)
-                common = np.isin(words, frequent)[places]
-                end = np.searchsorted(words, END)
-                before = np.concatenate([[end], places[:-1]])
-                use = np.flatnonzero(learn & common & np.concatenate([[True], common[:-1]]))
-                pair, n = np.unique(before[use].astype(np.int64) * len(words) + places[use], return_counts=True)
-                context, word = words[pair // len(words)], words[pair % len(words)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(context.view(np.int64)), pa.array(_pairs(context, word).view(np.int64)), pa.array(n)], ["context", "pair", "n"]
-                )
-
-    counted = blocks.select("words", "lengths", "held_out", "tokens").mapInArrow(count, "context long, pair long, n long")
-    return counted.groupBy("context", "pair").agg(F.sum("n").alias("n"))
-
-
-def pair_filter(blocks: DataFrame, totals: DataFrame, train_tokens: int) -> FrequencyFilter:
-    """Counts of the frequent pairs, and for each first word the sum over its pairs.
-
-    At most 1 / WORD_SHARE words and 1 / PAIR_SHARE pairs pass through the driver.
-    """
-    words = totals.where(F.col("total") >= WORD_SHARE * train_tokens).select("word").toPandas()["word"]
-    frequent = np.sort(words.to_numpy(np.int64).view(np.uint64))
-    least = max(2.0, PAIR_SHARE * train_tokens)
-    pairs = _pair_counts(blocks, frequent).where(F.col("n") >= least).toPandas()
-    sums = pairs.groupby("context")["n"].sum()
-    contexts = _pairs(sums.index.to_numpy(np.int64).view(np.uint64), _TOTAL)
-    keys = np.concatenate([pairs["pair"].to_numpy(np.int64).view(np.uint64), contexts])
-    return FrequencyFilter.of(keys, np.concatenate([pairs["n"].to_numpy(float), sums.to_numpy(float)]), least)
+                row = batch.slice(k, 1)
+                own = _Block(row, pair_slices)
+                learn = np.repeat(~row.column("held_out")[0].values.to_numpy(zero_copy_only=False).astype(bool), own.length)
+                seen = np.bincount(own.pair_of_token[learn], minlength=len(own.pair_keys)).astype(np.uint32)
+                word_slice = ((own.words >> np.uint64(32)) * np.uint64(word_slices) >> np.uint64(32)).astype(np.int64)
+                for number, keys, counts in (
+                    (word_slice, own.words, _unpacked(row.column("counts")[0].as_py(), np.uint32)),
+                    (-1 - own.pair_slice, own.pair_keys, seen),
+                ):
+                    cuts = np.flatnonzero(np.diff(number)) + 1
+                    images = [[_packed(np.diff(x, prepend=x.dtype.type(0))) for x in np.split(keys, cuts)], [_packed(x) for x in np.split(counts, cuts)]]
+                    at = np.concatenate([[0], cuts])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(number[at]), pa.array(np.repeat(row.column("block").to_numpy(), len(at))), *(pa.array(x, pa.binary()) for x in images)],
+                        ["slice", "block", "keys", "counts"],
+                    )
+
+    def count(group: pa.Table) -> pa.Table:
+        words = group["slice"][0].as_py() >= 0
+        kind = np.uint64 if words else np.uint32
+        keys = [np.cumsum(_unpacked(x, kind), dtype=kind) for x in group["keys"].to_pylist()]
+        different, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, np.concatenate([_unpacked(x, np.uint32) for x in group["counts"].to_pylist()]), len(different))
+        kinds = int(np.count_nonzero(total))
+        if not words:
+            wide = different.astype(np.uint64)
+            total = FrequencyFilter.of(wide[total > 0], total[total > 0]).counts(wide)
+        found = np.split(total.astype(np.uint64)[place], np.cumsum([len(x) for x in keys])[:-1])
+        return pa.table({
+            "slice": group["slice"], "block": group["block"], "totals": pa.array([_packed(x) for x in found], pa.binary()),
+            "kinds": pa.array([kinds if words else 0, *[0] * (len(found) - 1)], pa.int64()),
+        })
+
+    dealt = blocks.select("block", "held_out", "lengths", "words", "counts", "tokens").mapInArrow(deal, "slice long, block long, keys binary, counts binary")
+    return dealt.groupBy("slice").applyInArrow(count, "slice long, block long, totals binary, kinds long")
 
 
 def model_scores(docs: DataFrame) -> DataFrame:
@@ -176,46 +207,36 @@ def model_scores(docs: DataFrame) -> DataFrame:
     Words are split at ASCII white space, A-Z in lower case; each text ends with an end token, so a
     null or empty text is that token alone. Returns ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (single words, 0.1 added
-    to each count) and ``score`` (the pair model, which falls back on single words). Repeated rows
-    get equal scores.
+    to each count) and ``score`` (each word given the one before it, from all pairs of the corpus, with the
+    single words as prior). Repeated rows get equal scores.
     """
     blocks = written(_blocks(docs), "corpus-blocks")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry")).select(
-        "block", "at", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n")
-    )
-    totals = written(entries.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-totals")
-    size = totals.agg(F.sum("total").alias("tokens"), F.count("*").alias("words")).first()
-    tokens, words = size["tokens"] or 0, size["words"]
-    pairs = pair_filter(blocks, totals, tokens)
+    size = blocks.agg(F.sum("learned").alias("learned"), F.sum("size").alias("tokens"), F.sum(F.size("words")).alias("words")).first()
+    tokens = size["learned"] or 0
+    word_slices, pair_slices = (-(-(size[c] or 1) // SLICE_KEYS) for c in ("words", "tokens"))
+    counted = written(_counted(blocks, word_slices, pair_slices), "corpus-counts")
+    words = counted.agg(F.sum("kinds")).first()[0] or 0
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def score(own: pa.Table, counts: pa.Table) -> pa.Table:
-        own = own.combine_chunks().to_batches()[0]
-        vocabulary, places = _unpacked(own.column("words")[0].values, own.column("tokens")[0].as_py())
-        total = np.zeros(len(vocabulary))
-        total[counts["at"].to_numpy()] = counts["total"].to_numpy()
-        length = own.column("lengths")[0].values.to_numpy()
-        row = row_of(np.concatenate([[0], np.cumsum(length)]))
-        single = ((total + ADDED) / (tokens + ADDED * (words + 1)))[places]
-        before = np.concatenate([[np.searchsorted(vocabulary, END)], places[:-1]])
-        # Every word's share that its frequent pairs leave to single words.
-        mass = np.zeros(len(vocabulary))
-        known = np.flatnonzero(total >= max(1.0, WORD_SHARE * tokens))
-        mass[known] = np.minimum(pairs.counts(_pairs(vocabulary[known], _TOTAL), above=True) / total[known], 1.0)
-        paired = np.zeros(len(places))
-        use = np.flatnonzero((mass[before] > 0) & (total[places] >= max(1.0, WORD_SHARE * tokens)))
-        pair, index = np.unique(before[use].astype(np.int64) * len(vocabulary) + places[use], return_inverse=True)
-        first, second = pair // max(len(vocabulary), 1), pair % max(len(vocabulary), 1)
-        paired[use] = np.minimum(pairs.counts(_pairs(vocabulary[first], vocabulary[second])) / total[first], 1.0)[index]
-        chance = (1 - BACK_OFF) * paired + (1 - (1 - BACK_OFF) * mass[before]) * single
-        n = len(length)
+    def score(row: pa.Table, counts: pa.Table) -> pa.Table:
+        row = row.combine_chunks().to_batches()[0]
+        own = _Block(row, pair_slices)
+        found = sorted(zip(counts["slice"].to_pylist(), counts["totals"].to_pylist(), strict=True))
+        total = np.concatenate([_unpacked(x, np.uint64) for s, x in found if s >= 0]).astype(float)
+        pairs = np.concatenate([_unpacked(x, np.uint64) for s, x in reversed(found) if s < 0]).astype(float)
+        before, after = total[own.before], total[own.places]
+        single = (after + ADDED) / (tokens + ADDED * (words + 1))
+        paired = np.minimum(pairs[own.pair_of_token], np.minimum(before, after))
+        chance = (paired + PRIOR * single) / (before + PRIOR)
+        n = len(own.length)
+        text = row_of(np.concatenate([[0], np.cumsum(own.length)]))
         return pa.table({
-            "doc_id": own.column("doc_ids")[0].values, "held_out": own.column("held_out")[0].values, "n_tokens": length,
-            "n_known": np.bincount(row, total[places] > 0, n).astype(np.int64), "train_tokens": np.full(n, tokens),
-            "base_score": np.bincount(row, np.log10(single), n), "score": np.bincount(row, np.log10(chance), n),
+            "doc_id": row.column("doc_ids")[0].values, "held_out": row.column("held_out")[0].values, "n_tokens": own.length,
+            "n_known": np.bincount(text, after > 0, n).astype(np.int64), "train_tokens": np.full(n, tokens),
+            "base_score": np.bincount(text, np.log10(single), n), "score": np.bincount(text, np.log10(chance), n),
         })
 
-    counts = entries.select("block", "at", "word").join(totals, "word").select(F.col("block").alias("of_block"), "at", "total")
+    counts = counted.select(F.col("block").alias("of_block"), "slice", "totals")
     return blocks.select("block", "doc_ids", "held_out", "lengths", "words", "tokens").groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
