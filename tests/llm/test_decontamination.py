@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from tests.llm.corpus import prose, table, vocabulary
 from trendlake.llm.decontamination import benchmark_leaks, consistent_cover
@@ -53,3 +54,12 @@ def test_short_items_and_items_that_repeat_themselves(spark):
     texts = ["Then they asked: what is the capital of France? Nobody knew.", "What is the capital of Spain? Nobody in France knew.", f"They sang: {chorus}. It was late.", "France"]
     found = benchmark_leaks(table(spark, list(enumerate(texts))), items).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, "capital"), (2, "chorus"), (3, "word")}
+
+
+def test_long_items_of_equal_words_take_little_memory():
+    tracemalloc.start()
+    assert consistent_cover("word " * 3000, "word " * 9000) == 1.0
+    assert consistent_cover("one two three four " * 700, "one two three five " * 2000) == 0.75
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20

@@ -9,8 +9,10 @@ Every text also counts as written, in lower case, so that names in a text of cap
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.scratch import written
-from trendlake.llm.words import LETTERS, Texts, mix, row_of, slices, windows
+from trendlake.llm.words import LETTERS, Texts, mix, row_of, running, slices, windows
 
 WINDOW = 8
 #: Words from which an item shorter than a window is also sought within longer texts.
@@ -27,6 +29,8 @@ LEAST_INSIDE = 5
 LEAST_COVER = 0.6
 #: Benchmark windows up to which they are sent to all workers; beyond, both sides are shuffled.
 BROADCAST_WINDOWS = 2_000_000
+#: Equal word triples of an item and a text that are counted in one go.
+VOTES_AT_ONCE = 1_000_000
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l liter liters litre litres "
@@ -134,33 +138,55 @@ def _passages(item: np.ndarray, text: np.ndarray) -> Iterator[int]:
     (own, _), (found, _) = (windows(x, np.array([0, len(x)]), size) for x in (item, text))
     order = np.argsort(own)
     low, high = (np.searchsorted(own[order], found, side) for side in ("left", "right"))
-    n = high - low
-    at = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)]
-    begins = np.sort(np.repeat(np.arange(len(found)), n) - at)
-    while len(begins):
-        near = np.searchsorted(begins, begins + reach, "right") - np.searchsorted(begins, begins - reach)
+    # For each place where the item may begin, the number of triples that say so.
+    votes, before = np.zeros(len(own) + len(found), np.int64), running(high - low)
+    first = 0
+    while first < len(found):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + VOTES_AT_ONCE, "right")) - 1)
+        n = (high - low)[first:last]
+        at = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low[first:last], n)]
+        votes += np.bincount(np.repeat(np.arange(first, last), n) - at + len(own), minlength=len(votes))
+        first = last
+    while votes.any():
+        begins, sums = np.flatnonzero(votes), running(votes)
+        from_, to = np.maximum(begins - reach, 0), np.minimum(begins + reach + 1, len(votes))
+        near = sums[to] - sums[from_]
         best = int(np.argmax(near))
         if near[best] < len(own) / 3:
             return
-        middle = int(np.median(begins[np.abs(begins - begins[best]) <= reach]))
+        low_half, high_half = (np.searchsorted(sums, sums[from_[best]] + k, "right") - 1 for k in ((near[best] - 1) // 2, near[best] // 2))
+        middle = int((low_half + high_half) / 2 - len(own))
         yield middle
-        begins = begins[(np.abs(begins - begins[best]) > reach) & (begins != middle)]
+        votes[from_[best] : to[best]] = 0
 
 
-def _aligned(same: np.ndarray) -> list[tuple[int, int]]:
-    """The longest list of places, rising in both texts, at which ``same`` is true."""
-    longest = np.zeros((same.shape[0] + 1, same.shape[1] + 1), np.int32)
-    for i, row in enumerate(same):
-        longest[i + 1, 1:] = np.maximum.accumulate(np.maximum(longest[i, 1:], longest[i, :-1] + row))
-    (i, j), out = same.shape, []
+def _aligned(same: Callable[[int], np.ndarray], n: int, width: int) -> list[tuple[int, int]]:
+    """The longest list of places, rising in both texts, at which row ``same(i)`` is true.
+
+    Of the ``n`` rows of lengths only some are kept; the others are computed again on the way back.
+    """
+
+    def longest(row: np.ndarray, first: int, last: int) -> Iterator[np.ndarray]:
+        yield row
+        for i in range(first, last):
+            row = np.concatenate([[0], np.maximum.accumulate(np.maximum(row[1:], row[:-1] + same(i)))]).astype(np.int32)
+            yield row
+
+    step = math.isqrt(n) + 1
+    kept = list(islice(longest(np.zeros(width + 1, np.int32), 0, n), 0, None, step))
+    i, j, out = n, width, []
     while i and j:
-        if longest[i, j] == longest[i, j - 1]:
-            j -= 1
-        elif longest[i, j] == longest[i - 1, j]:
-            i -= 1
-        else:
-            i, j = i - 1, j - 1
-            out.append((i, j))
+        first = (i - 1) // step * step
+        rows = list(longest(kept[first // step], first, i))
+        while i > first and j:
+            row, above = rows[i - first], rows[i - first - 1]
+            if row[j] == row[j - 1]:
+                j -= 1
+            elif row[j] == above[j]:
+                i -= 1
+            else:
+                i, j = i - 1, j - 1
+                out.append((i, j))
     return out
 
 
@@ -202,12 +228,16 @@ def consistent_cover(item: str, text: str) -> float:
             if best == 1.0:
                 break
             first, last = max(0, begin - n // 2), min(len(other), begin + n + n // 2)
-            # A name in small letters or capitals is no placeholder, but the same word.
-            single = (own_ends - own_starts == 1)[:, None] & (other_ends - other_starts == 1)[None, first:last]
-            same = (own[:, None] == other[None, first:last]) | (single & (want[own_starts][:, None] == have[other_starts][None, first:last]))
+            single, first_word = (other_ends - other_starts == 1)[first:last], have[other_starts[first:last]]
+
+            def same(i: int) -> np.ndarray:
+                found = own[i] == other[first:last]
+                # A name in small letters or capitals is no placeholder, but the same word.
+                return found | (single & (want[own_starts[i]] == first_word)) if own_ends[i] - own_starts[i] == 1 else found
+
             pairs = [
                 _value(tuple(want[own_starts[i] : own_ends[i]].tolist()), tuple(have[other_starts[first + j] : other_ends[first + j]].tolist()))
-                for i, j in _aligned(same)
+                for i, j in _aligned(same, n, last - first)
             ]
             best = max(best, _right(pairs) / n)
     return best
