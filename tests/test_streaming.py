@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.records import paper_records, repo_records
 from trendlake.operators import silver
+from trendlake.plans import runs
 from trendlake.streaming import silver_stream
 
 
@@ -56,3 +59,15 @@ def test_paper_upsert_moves_between_dates(spark, scratch_dir):
     assert out.count() == 2
     assert _same(out, expected)
     assert out.where("paper_id = 'p1'").first().title == "Newest version title"
+
+
+@pytest.mark.parametrize(
+    "query, table, records, key",
+    [
+        (runs.stream_paper_upsert, "paper_records", paper_records, {"paper_id": ["p1", "p2", "p3"]}),
+    ],
+)
+def test_tables_of_several_files_are_streamed_whole(spark, scratch_dir, query, table, records, key):
+    [(name, values)] = key.items()
+    records(spark, [{name: v} for v in values]).repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    assert sorted(r[name] for r in query(spark, scratch_dir).collect()) == values

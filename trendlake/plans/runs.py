@@ -565,7 +565,7 @@ def stream_paper_upsert(spark: SparkSession, tables_dir: str, root: str | None =
     from trendlake.streaming import silver_stream
 
     root = _root(spark, "stream_paper_upsert", root)
-    return silver_stream.run_to_end(spark, "arxiv", tables_dir, root, file_glob="paper_records.parquet")
+    return silver_stream.run_to_end(spark, "arxiv", rec.table_path(tables_dir, "paper_records"), root)
 
 
 def stream_land_payloads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
