@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.records import paper_records, repo_records
+from tests.records import model_records, paper_records, repo_records
 from trendlake.operators import silver
 from trendlake.plans import runs
 from trendlake.streaming import silver_stream
@@ -65,6 +65,7 @@ def test_paper_upsert_moves_between_dates(spark, scratch_dir):
     "query, table, records, key",
     [
         (runs.stream_paper_upsert, "paper_records", paper_records, {"paper_id": ["p1", "p2", "p3"]}),
+        (runs.stream_silver_models, "model_records", model_records, {"model_id": ["a/x", "a/y", "b/z"]}),
     ],
 )
 def test_tables_of_several_files_are_streamed_whole(spark, scratch_dir, query, table, records, key):

@@ -557,7 +557,7 @@ def stream_silver_models(spark: SparkSession, tables_dir: str, root: str | None
     from trendlake.streaming import silver_stream
 
     root = _root(spark, "stream_silver_models", root)
-    return silver_stream.run_to_end(spark, "huggingface", tables_dir, root, file_glob="model_records.parquet")
+    return silver_stream.run_to_end(spark, "huggingface", rec.table_path(tables_dir, "model_records"), root)
 
 
 def stream_paper_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
