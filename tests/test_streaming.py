@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import date
 
 import pytest
 
 from tests.records import model_records, paper_records, repo_records
 from trendlake.operators import silver
 from trendlake.plans import runs
+from trendlake.sources import records as rec
 from trendlake.streaming import silver_stream
 
 
@@ -66,9 +69,17 @@ def test_paper_upsert_moves_between_dates(spark, scratch_dir):
     [
         (runs.stream_paper_upsert, "paper_records", paper_records, {"paper_id": ["p1", "p2", "p3"]}),
         (runs.stream_silver_models, "model_records", model_records, {"model_id": ["a/x", "a/y", "b/z"]}),
+        (runs.stream_silver_repos, "repo_records", repo_records, {"repo_id": [1, 2, 3]}),
     ],
 )
 def test_tables_of_several_files_are_streamed_whole(spark, scratch_dir, query, table, records, key):
     [(name, values)] = key.items()
     records(spark, [{name: v} for v in values]).repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
     assert sorted(r[name] for r in query(spark, scratch_dir).collect()) == values
+
+
+def test_pages_of_several_files_are_landed(spark, scratch_dir):
+    pages = [("github", date(2026, 7, d), 1, "q", 1, None, json.dumps({"items": [{"id": d, "name": "made-up"}]})) for d in (1, 2, 3)]
+    spark.createDataFrame(pages, rec.API_PAGES).repartition(3).write.parquet(os.path.join(scratch_dir, "api_pages.parquet"))
+    found = runs.stream_land_payloads(spark, scratch_dir).collect()
+    assert sorted((r.batch_date.day, r.record_count) for r in found) == [(1, 1), (2, 1), (3, 1)]

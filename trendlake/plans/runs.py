@@ -549,7 +549,7 @@ def stream_silver_repos(spark: SparkSession, tables_dir: str, root: str | None =
     from trendlake.streaming import silver_stream
 
     root = _root(spark, "stream_silver_repos", root)
-    return silver_stream.run_to_end(spark, "github", tables_dir, root, file_glob="repo_records.parquet")
+    return silver_stream.run_to_end(spark, "github", rec.table_path(tables_dir, "repo_records"), root)
 
 
 def stream_silver_models(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -573,7 +573,7 @@ def stream_land_payloads(spark: SparkSession, tables_dir: str, root: str | None
     from trendlake.streaming import land_stream
 
     root = _root(spark, "stream_land_payloads", root)
-    return land_stream.run_to_end(spark, tables_dir, root, file_glob="api_pages.parquet")
+    return land_stream.run_to_end(spark, rec.table_path(tables_dir, "api_pages"), root)
 
 
 # ---------------------------------------------------------------------------------------------
