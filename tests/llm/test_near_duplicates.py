@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tests.llm.corpus import prose, table, vocabulary
+from trendlake.llm import near_duplicates as near_duplicates_module
 from trendlake.llm.components import components
 from trendlake.llm.near_duplicates import near_duplicates
 
@@ -102,3 +103,21 @@ def test_documents_without_ids(spark):
     rows = [(None, text), (None, text + " "), (None, "something else that is not like the other text"), (4, text + "\n"), (4, "a third text with the same id")]
     found = sorted((r["class_id"] or 0, r["kept"]) for r in near_duplicates(table(spark, rows)).collect())
     assert found == [(0, True), (4, False), (4, False), (4, True), (4, True)]
+
+
+def test_near_copies_below_the_limit_are_not_all_compared(spark, monkeypatch):
+    draw, words = random.Random(5), vocabulary(5000)
+    base, texts = prose(draw, words, 60).split(" "), []
+    for i in range(400):
+        texts.append(" ".join(base[: 5 + i % 50] + [f"changed{i}"] + base[6 + i % 50 :]))
+    texts += [f"{text} end" for text in texts[::10]]
+    compared, similar = [], near_duplicates_module._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_similar", counted)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, list(enumerate(texts)))).collect()}
+    assert all(found[400 + k] == found[10 * k] for k in range(40)) and len(set(found.values())) == 400
+    assert sum(compared) < 40 * len(texts)  # all pairs are 220 for each text

@@ -114,9 +114,9 @@ def inverse_frequency(counts: np.ndarray, n_docs: int) -> np.ndarray:
     return (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * np.log(share) / np.log(RARE)).astype(np.float32)
 
 
-def commonness(counts: np.ndarray) -> np.ndarray:
-    """How often each counter exceeds what rare shingles add to all of them, in powers of two."""
-    return np.log2(np.maximum(counts - 2 * counts.mean(), 1)).astype(np.uint8)
+def above_noise(counts: np.ndarray) -> np.ndarray:
+    """By how much each counter exceeds what rare shingles add to all of them."""
+    return np.maximum(counts - 2 * counts.mean(), 0)
 
 
 def weighted(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,26 +200,55 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float)
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _rarest(texts: DataFrame, idf: np.ndarray, common: np.ndarray, least: float) -> DataFrame:
-    """``node`` and its rarest shingles (``key``), of which two texts share one if they are similar.
+def _differences(stars: DataFrame, texts: DataFrame, idf: np.ndarray, counts: np.ndarray, least: float) -> DataFrame:
+    """How each ``node`` differs from its ``center``: a row per shingle that has more or less weight than there.
 
-    Shingles are taken from the rarest on, until the others weigh less than ``least`` of the text. What similar
-    texts don't share weighs less than the rest, so the first shingle that they share is always taken.
+    Two texts that are similar to each other, but not both to the center, differ from it in the same way somewhere:
+    otherwise their own difference would be the sum of both. Shingles are taken from the rarest on, until those
+    ``passed`` weigh more than similar texts can differ by; the first one that two such texts share is always taken.
+    ``leads`` marks those passed by at most half of that, as one of the two texts must have it.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
-                found, weights, before = weighted(part, idf)
-                row = row_of(before)
-                order = np.lexsort((found, common[found % np.uint64(COUNTERS)], row))
-                sums = running(weights[order], np.float64)
-                passed = sums[:-1] - sums[before[row]]
-                taken = np.flatnonzero(passed <= (1 - least + 1e-6) * (sums[before[row + 1]] - sums[before[row]]))
-                nodes = batch.column(0).slice(part.first, len(part)).take(pa.array(row[taken]))
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(found[order[taken]].view(np.int64))], ["node", "key"])
-
-    return texts.select("node", "text").mapInArrow(choose, "node long, key long")
+            for k in range(0, batch.num_rows, 128):
+                own = batch.slice(k, 128)
+                found, weights, rows = [], [], []
+                for column, sign in ((2, -1), (3, 1)):
+                    for part in slices(own.column(column)):
+                        hashes, w, before = weighted(part, idf)
+                        found.append(hashes)
+                        weights.append(sign * w)
+                        rows.append(row_of(before) + part.first)
+                found, weights, rows = map(np.concatenate, (found, weights, rows))
+                size = np.bincount(rows, np.maximum(weights, 0), own.num_rows)
+                of_center = weights < 0
+                ends = np.searchsorted(rows[of_center], np.arange(own.num_rows + 1))
+                around = np.array([np.median(counts[part % np.uint64(COUNTERS)]) for part in np.split(found[of_center], ends[1:-1])])
+                order = np.lexsort((found, rows))
+                found, weights, rows = found[order], weights[order], rows[order]
+                first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (rows[1:] != rows[:-1]))[: len(found)])
+                more = np.add.reduceat(weights, first) if len(first) else weights
+                first, more = first[np.abs(more) > 1e-9], more[np.abs(more) > 1e-9]
+                found, rows = found[first], rows[first]
+                # Of the texts around a center about as many have it as have its usual shingles; what it alone has, all others lack.
+                others = counts[found % np.uint64(COUNTERS)]
+                having = np.where(more > 0, others, np.maximum(around[rows] - others, 1))
+                order = np.lexsort((found, having, rows))
+                found, rows, more = found[order], rows[order], more[order]
+                sums = running(np.abs(more), np.float64)
+                passed = (sums[:-1] - sums[np.searchsorted(rows, rows)]) / size[rows]
+                most = 1 / least - 1 + 1e-6
+                taken = np.flatnonzero(passed <= most)
+                row = pa.array(rows[taken])
+                center = own.column(0).to_numpy().view(np.uint64)[rows[taken]]
+                key = mix(found[taken] + mix(center + (more[taken] > 0).astype(np.uint64)))
+                columns = [pa.array(key.view(np.int64)), own.column(1).take(row), pa.array(passed[taken] * size[rows[taken]]), pa.array(size[rows[taken]]), pa.array(passed[taken] <= most / 2)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "node", "passed", "size", "leads"])
+
+    first = texts.select(F.col("node").alias("center"), F.col("text").alias("center_text"))
+    both = stars.join(texts, "node").join(first, "center").select("center", "node", "center_text", "text")
+    return both.mapInArrow(choose, "key long, node long, passed double, size double, leads boolean")
 
 
 def _in_parts(members: DataFrame, classes: DataFrame | None) -> DataFrame:
@@ -231,14 +260,15 @@ def _in_parts(members: DataFrame, classes: DataFrame | None) -> DataFrame:
     return placed.join(mixed.select("key"), "key")
 
 
-def _pairs(groups: DataFrame, centers: DataFrame) -> DataFrame:
-    """The texts of each group, paired with those of its ``centers`` that lie in other parts."""
-    chosen = centers.select("key", F.col("node").alias("center"), F.col("part").alias("center_part"))
-    pairs = groups.join(chosen, "key").where("part <> center_part")
-    return pairs.select(F.least("center", "node").alias("a"), F.greatest("center", "node").alias("b")).distinct()
+def _pairs(groups: DataFrame, centers: DataFrame, near: F.Column | None = None) -> DataFrame:
+    """The texts of each group, paired with those of its ``centers`` that lie in other parts and, if given, are ``near``."""
+    chosen = centers.select(*[F.col(c).alias(c if c == "key" else f"center_{c}") for c in centers.columns])
+    apart = F.col("part") != F.col("center_part")
+    pairs = groups.join(chosen, "key").where(apart if near is None else apart & near)
+    return pairs.select(F.least("center_node", "node").alias("a"), F.greatest("center_node", "node").alias("b")).distinct()
 
 
-def _classes(members: DataFrame, texts: DataFrame, idf: np.ndarray, common: np.ndarray, least: float) -> DataFrame | None:
+def _classes(members: DataFrame, texts: DataFrame, idf: np.ndarray, counts: np.ndarray, least: float) -> DataFrame | None:
     """``node`` and ``component`` of all texts that are linked to others; None without any link."""
     classes: DataFrame | None = None
 
@@ -252,18 +282,22 @@ def _classes(members: DataFrame, texts: DataFrame, idf: np.ndarray, common: np.n
     groups = _in_parts(members, None)
     link(_pairs(groups, groups.groupBy("key").agg(F.min("node").alias("node")).withColumn("part", F.col("node"))))
 
-    unsettled = _in_parts(members, classes).select("node").distinct()
-    rest, n = written(_rarest(texts.join(unsettled, "node"), idf, common, least), "rarest-shingles"), CENTERS
+    unsettled = _in_parts(members, classes)
+    middle = unsettled.groupBy("key").agg(F.min("node").alias("center"))
+    stars = unsettled.join(middle, "key").where("node <> center").select("center", "node").distinct()
+    rest, n = written(_differences(stars, texts, idf, counts, least), "differences"), CENTERS
+    # Both texts together have passed no more than similar texts of their sizes differ by.
+    near = F.col("passed") + F.col("center_passed") <= ((1 - least) / (1 + least) + 1e-6) * (F.col("size") + F.col("center_size"))
     while True:
-        groups = written(_in_parts(rest, classes), "rarest-groups")
-        if groups.isEmpty():
-            return classes
+        groups = written(_in_parts(rest, classes), "difference-groups")
         first = Window.partitionBy("key").orderBy("node")
-        centers = groups.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n)
-        link(_pairs(groups, centers))
-        # Groups of up to n texts are done; in the others the centres are.
+        centers = groups.where("leads").withColumn("place", F.row_number().over(first)).where(F.col("place") <= n)
+        if centers.isEmpty():
+            return classes
+        link(_pairs(groups, centers, near))
+        # Groups with up to n leading texts are done; in the others the centres are.
         last = centers.where(F.col("place") == n).select("key", F.col("node").alias("last"))
-        rest, n = groups.join(last, "key").where("node > last").select("key", "node"), n * CENTERS
+        rest, n = groups.join(last, "key").where("node > last OR NOT leads").select(rest.columns), n * CENTERS
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -287,7 +321,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         known.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_node") == F.col("node"))).select("node", "text").dropDuplicates(["node"]),
         "candidate-texts",
     )
-    classes = _classes(members.select("key", "node"), texts, idf, commonness(counts), least)
+    classes = _classes(members.select("key", "node"), texts, idf, above_noise(counts), least)
     placed = signed.select("doc_id", "node")
     if classes is None:
         placed = placed.withColumn("class", F.col("node"))
