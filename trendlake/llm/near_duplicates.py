@@ -5,9 +5,9 @@ so that passages shared by much of the corpus say less. Improved consistent weig
 texts draw the same one with a probability equal to their similarity; texts that agree in a whole
 band of draws are compared in full. Within a band's group all texts are compared with one of them,
 never all with each other. Where that leaves a group unconnected, it is often because its texts
-share a common passage and little else. The texts of such groups meet again through their rarest shingles: so
-many that similar texts always share one, and that a common passage is not among them unless it
-makes up nearly the whole text. Equal texts are one node throughout.
+share a common passage and little else. The texts of such groups meet again through their rarest differences
+from that one text: so many that similar texts always share one, and that what all of the group have in
+common is not among them. Equal texts are one node throughout.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ SIMILAR = 0.8
 #: Draws that must all agree, and how many such sets there are: 0.8 is missed in 1 of 1,600 cases.
 BAND_SIZE, BANDS = 4, 14
 
-#: Texts with a rare shingle with which the others that have it are compared first; then this many times more.
+#: Texts with a rare difference with which the others that have it are compared first; then this many times more.
 CENTERS = 8
 
 #: Counters of the document frequency sketch, and the parts in which they are summed.
@@ -312,16 +312,16 @@ def near_duplicates(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     idf = inverse_frequency(counts, n_docs)
     signed = written(_signatures(docs, idf), "signatures")
     nodes = signed.groupBy("node").agg(F.any_value("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
-    banded = written(nodes.select("node", "doc_id", F.explode("bands").alias("key")), "bands")
+    banded = written(nodes.select("node", F.explode("bands").alias("key")), "bands")
     groups = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = written(banded.join(groups, "key"), "band-members")
-    wanted = members.select("doc_id", "node").distinct()
+    wanted = nodes.select("doc_id", "node").join(members.select("node").distinct(), "node")
     known = docs.select(F.col("doc_id").alias("_id"), node().alias("_node"), "text")
     texts = written(
         known.join(wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_node") == F.col("node"))).select("node", "text").dropDuplicates(["node"]),
         "candidate-texts",
     )
-    classes = _classes(members.select("key", "node"), texts, idf, above_noise(counts), least)
+    classes = _classes(members, texts, idf, above_noise(counts), least)
     placed = signed.select("doc_id", "node")
     if classes is None:
         placed = placed.withColumn("class", F.col("node"))
