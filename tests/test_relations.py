@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.records import model_records, paper_records, repo_records
+from trendlake.operators import networks
 from trendlake.operators.networks import author_centrality, model_lineage
 from trendlake.operators.related import related_repos
 
@@ -105,3 +106,11 @@ def test_model_lineage(spark):
     # An older day with other downloads and no tags changes nothing.
     rows += [{"model_id": "chain5", "downloads": "999999", "tags": None, "batch_date": "2026-06-01"}, {"model_id": None, "tags": ["base_model:top"]}, rows[0]]
     assert sorted(map(tuple, model_lineage(model_records(spark, rows)).collect())) == _exact_lineage(bases, downloads)
+
+
+def test_centrality_steps_carry_numbers_instead_of_names(spark, monkeypatch):
+    kept, settled = [], networks.settled
+    monkeypatch.setattr(networks, "settled", lambda df: kept.append(dict(df.dtypes)) or settled(df))
+    assert author_centrality(paper_records(spark, [{"authors": ["Ann", "Bo"]}])).count() == 2
+    steps = [types for types in kept if "score" in types]
+    assert steps and all("string" not in types.values() for types in steps)

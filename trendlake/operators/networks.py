@@ -28,7 +28,11 @@ def author_centrality(records: DataFrame, damping: float = DAMPING) -> DataFrame
     everybody does with the rest; both only scale the result, which is divided by its sum at the end.
     """
     papers = records.where(F.col("paper_id").isNotNull()).select("paper_id", F.explode("authors").alias("author"))
-    members = settled(papers.where(F.col("author").isNotNull()).distinct())
+    named = settled(papers.where(F.col("author").isNotNull()).distinct())
+    # Numbers stand for papers and authors, since every step sends them all around.
+    paper_ids = settled(named.select("paper_id").distinct().withColumn("paper", F.monotonically_increasing_id()))
+    names = settled(named.select("author").distinct().withColumn("id", F.monotonically_increasing_id()))
+    members = settled(named.join(paper_ids, "paper_id").join(names, "author").select(F.col("paper").alias("paper_id"), F.col("id").alias("author")))
 
     sizes = members.groupBy("paper_id").agg((F.count("*") - 1).alias("others"))
     links = members.join(sizes, "paper_id").groupBy("author").agg(F.count("*").alias("paper_count"), F.sum("others").alias("links"))
@@ -50,7 +54,7 @@ def author_centrality(records: DataFrame, damping: float = DAMPING) -> DataFrame
         overshoot = 1 / (1 - damping**2 / (2 if overshoot == 1.0 else 4 / overshoot))
 
     total = state.agg(F.sum("score").alias("total"))  # one row
-    scored = state.join(coauthors, "author", "left").crossJoin(F.broadcast(total))
+    scored = state.join(coauthors, "author", "left").withColumnRenamed("author", "id").join(names, "id").crossJoin(F.broadcast(total))
     return scored.select("author", "paper_count", F.coalesce("coauthor_count", F.lit(0)).cast("long").alias("coauthor_count"), (F.col("score") / F.col("total")).alias("score"))
 
 
