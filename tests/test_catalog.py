@@ -46,3 +46,9 @@ def test_fields_that_appear_vanish_and_change(spark):
         ("04", "id"): (["number"], 2, 1, "none"), ("04", "stars"): (["number"], 2, 0, "retyped"), ("04", "gone"): ([], 0, 0, "removed"), ("04", "new"): (["array"], 1, 0, "added"),
         ("05", "id"): (["object"], 1, 0, "retyped"), ("05", "stars"): ([], 1, 1, "none"), ("05", "new"): (["boolean"], 1, 0, "retyped"),
     }
+
+
+def test_texts_are_split_into_terms_before_the_index_is_weighed(spark, capsys):
+    sources = {"github": repo_records(spark, [{"repo_id": 1}]), "huggingface": model_records(spark, [{}]), "arxiv": paper_records(spark, [{}])}
+    term_index(sources).explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.research_terms import terms
+from trendlake.sources.storage import settled
 
 PHRASES = ("machine learning", "deep learning", "large language model", "computer vision", "natural language processing")
 HITS = 20
@@ -29,19 +30,20 @@ def term_index(records: dict[str, DataFrame]) -> DataFrame:
     A term weighs the logarithm of the number of entities of its source per entity that has it, and counts once per
     entity, from whichever of its records it comes.
     """
-    used = None
+    entities = None
     for source, rows in records.items():
         key, text = _texts(source)
-        own = rows.where(F.col(key).isNotNull()).select(F.lit(source).alias("source"), F.col(key).cast("string").alias("entity_id"), F.explode_outer(terms(text, 1)).alias("term"))
-        used = own if used is None else used.unionAll(own)
-    used = used.distinct()
+        # Most records of an entity repeat its texts, so these are split into terms only once.
+        own = rows.where(F.col(key).isNotNull()).groupBy(F.lit(source).alias("source"), F.col(key).cast("string").alias("entity_id")).agg(F.collect_set(text).alias("texts"))
+        entities = own if entities is None else entities.unionAll(own)
+    entities = settled(entities.select("source", "entity_id", terms(F.array_join("texts", " "), 1).alias("terms")))
     # One number per source; entities without terms count too.
-    sizes = F.broadcast(used.groupBy("source").agg(F.count_distinct("entity_id").alias("entities")))
-    having = used.where("term IS NOT NULL").groupBy("source", "term").agg(F.count("*").alias("having"))
+    sizes = F.broadcast(entities.groupBy("source").agg(F.count("*").alias("entities")))
+    used = entities.select("source", "entity_id", F.explode("terms").alias("term"))
+    having = used.groupBy("source", "term").agg(F.count("*").alias("having"))
     weights = having.join(sizes, "source").select("source", "term", F.log(F.col("entities") / F.col("having")).alias("weight"))
-    weighted = used.join(weights, ["source", "term"])
-    lengths = weighted.groupBy("source", "entity_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return weighted.join(lengths, ["source", "entity_id"]).select("source", "term", "entity_id", "weight", "length")
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("source", "entity_id")))
+    return used.join(weights, ["source", "term"]).select("source", "term", "entity_id", "weight", length.alias("length"))
 
 
 def catalog_search(spark: SparkSession, index: DataFrame, phrases: Sequence[str] = PHRASES, n: int = HITS) -> DataFrame:
