@@ -7,10 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import prose, table, vocabulary
-from trendlake.llm.token_shards import TOKENIZER, tokenized
+from trendlake.llm.token_shards import TOKENIZER, Encoder, tokenized
 from trendlake.llm.wavelet import WaveletMatrix
 
 
@@ -43,3 +44,50 @@ def test_ids_equal_the_tokenizers(spark):
         want = (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         assert (found[i]["start"], found[i]["n_tokens"], found[i]["ids_crc32"]) == want, repr(text)[:200]
         at += len(ids)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_pieces_of_any_text_give_the_tokenizers_ids(kind):
+    from tokenizers import Tokenizer
+
+    # Random strings made up for this test, with white space, marks and letters of several scripts.
+    draw = random.Random(5)
+    signs = [*"aZ9 _'.,-\n\t\r\x1c\x00", "  ", "'s", "'LL", "é", "×", "ж", "日", "ế", "²", "“", "\u0301", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "👩‍🚀", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, [3] * (len(signs) - 1) + [0.2], k=draw.randrange(12))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    ids, ends = Encoder(tokenizer).ids(pa.array(["left out", *texts], kind)[1:])
+    begin = 0
+    for text, end in zip(texts, ends.tolist(), strict=True):
+        assert ids[begin:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        begin = end
+    assert begin == len(ids)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_words_are_merged_once_and_not_split_again():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        """A tokenizer that notes what it is asked to split and to merge."""
+
+        def __init__(self, inner):
+            self.inner, self.model, self.split, self.merged = inner, self, [], []
+
+        def token_to_id(self, token):
+            return self.inner.token_to_id(token)
+
+        def encode_batch_fast(self, texts, **options):
+            self.split += texts
+            return self.inner.encode_batch_fast(texts, **options)
+
+        def tokenize(self, word):
+            self.merged.append(word)
+            return self.inner.model.tokenize(word)
+
+    counting = Counting(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
+    encoder = Encoder(counting)
+    for _ in range(2):
+        encoder.ids(pa.array(["one naïve word, one more word.\nAnd one more", "more words"]))
+    assert sorted(counting.merged) == sorted(["one", "ĠnaÃ¯ve", "Ġword", "Ġone", "Ġmore", "And", "more", "Ġwords"])
+    assert "".join(counting.split).replace("<|endoftext|>", "").strip(",.\n") == ""

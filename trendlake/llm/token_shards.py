@@ -13,11 +13,12 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,53 +35,127 @@ TOKENIZER = "byte_bpe_50k.json"
 SHARD_TOKENS = 4_000_000
 #: Bytes of text for one task.
 TASK_BYTES = 32 << 20
-#: Encoded pieces that a Python worker keeps.
-KEPT_WORDS = 900_000
-
-#: Words with the space before them, and what stands between such words.
-_WORDS = re.compile(r" ?[^\W_]+|[\W_]+?(?= ?[^\W_]|$)", re.S)
-#: Where the next character decides how such a piece is split: runs of white space, apostrophes.
-_JOINED = re.compile(r"\s\s|'")
-#: Cuts after a letter or digit only, which are safe in any text.
-_SAFE = re.compile(r"[\W_]*[^\W_]+|[\W_]+", re.S)
+#: Bytes of text that are encoded together; a document always stays whole.
+STEP_BYTES = 12 << 20
+#: Encoded pieces that a Python worker keeps, and the longest of them in bytes.
+KEPT_PIECES, KEPT_BYTES = 900_000, 64
+
 _BREAK = "<|endoftext|>"
+#: A word, with the space before it, that the tokenizer takes as one piece.
+_WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+
+#: The character that stands for each byte in a byte-level vocabulary: those without a sign of
+#: their own follow after the first 256.
+_LETTERS = np.arange(256, dtype="<u2")
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_LETTERS[_HIDDEN] = 256 + np.arange(len(_HIDDEN))
+
+# Kinds of bytes. A text may be cut between two bytes if _AFTER of the first holds the kind of the second.
+_ALNUM, _MARK, _QUOTE, _SPACE, _OTHER = 1, 2, 4, 8, 16
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[0x21:0x7F] = [_ALNUM if chr(b).isalnum() else _QUOTE if chr(b) == "'" else _MARK for b in range(0x21, 0x7F)]
+_KINDS[[*b" \t\n\v\f\r"]] = _SPACE
+_AFTER = np.zeros(256, np.uint8)
+_AFTER[_KINDS == _ALNUM] = _MARK | _QUOTE | _SPACE
+_AFTER[_KINDS == _MARK] = _ALNUM | _SPACE
+_AFTER[_KINDS == _QUOTE] = _SPACE  # an ending such as 's begins with its apostrophe
+#: Bytes that surely begin no white space; that of other scripts begins with one of four bytes.
+_SOLID = (_KINDS & (_ALNUM | _MARK | _QUOTE)).astype(bool)
+_SOLID[0xC3:] = True
+_SOLID[[0xE1, 0xE2, 0xE3]] = False
+
+
+def _piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks the bytes of texts, which follow each other up to ``ends``, before which they may be cut.
+
+    A byte-level tokenizer never merges across the border of a word, number or run of marks, nor
+    across the last space before one of these. A single line break between them stands alone.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = _AFTER[data[:-1]] & _KINDS[data[1:]]
+    solid = np.append(_SOLID[data[1:]], False)
+    solid[ends[ends > 0] - 1] = False
+    starts[:-1] |= (data == 0x20) & solid
+    lines = np.flatnonzero(data[1:-1] == 0x0A) + 1
+    starts[lines[(_AFTER[data[lines - 1]] & _SPACE > 0) & _SOLID[data[lines + 1]]] + 1] = True
+    starts[0] = True
+    starts[ends] = True
+    return starts[:-1]
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
+    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of their pieces.
 
     Such a tokenizer first splits a text into words, numbers, marks and white space and never
     merges across these, so a text may be cut there, and each different piece is encoded once.
-    New pieces are encoded together, separated by the tokenizer's end-of-text token.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.break_id = tokenizer.token_to_id(_BREAK)
 
-    def _learn(self, pieces: list[str]) -> None:
-        (found,) = self.tokenizer.encode_batch_fast([_BREAK.join(pieces)], add_special_tokens=False)
-        ids = np.array([*found.ids, self.break_id], np.uint32)
-        ends = np.flatnonzero(ids == self.break_id)
+    def _encoded(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of pieces. Words are merged at once; the others are split by the tokenizer first."""
+        words, rest = [], []
+        for piece in pieces:
+            (words if _WORD.fullmatch(piece.decode()) else rest).append(piece)
+        letters = _LETTERS[np.frombuffer(b"\n".join(words), np.uint8)].tobytes().decode("utf-16-le")
+        merge, ids, ends = self.tokenizer.model.tokenize, [], []
+        for word in letters.split(chr(_LETTERS[10])) if words else []:
+            ids += [t.id for t in merge(word)]
+            ends.append(4 * len(ids))
+        image = np.array(ids, np.uint32).tobytes()
+        found = {word: image[begin:end] for word, (begin, end) in zip(words, pairwise([0, *ends]), strict=True)}
+        for k in range(0, len(rest), 2000):
+            found |= self._split(rest[k : k + 2000])
+        return found
+
+    def _split(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Encodes pieces together, separated by the end-of-text token; those that hold it, alone."""
+        mark = _BREAK.encode()
+        alone = {p: self._ids(p).tobytes() for p in pieces if mark in p}
+        joined = [p for p in pieces if p not in alone]
+        if not joined:
+            return alone
+        ids = np.append(self._ids(mark.join(joined)), np.uint32(self.break_id))
         image, begin = ids.tobytes(), 0
-        for piece, end in zip(pieces, ends.tolist(), strict=True):
-            self.known[piece] = image[4 * begin : 4 * end]
+        for piece, end in zip(joined, np.flatnonzero(ids == self.break_id).tolist(), strict=True):
+            alone[piece] = image[4 * begin : 4 * end]
             begin = end + 1
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KEPT_WORDS:
-            for piece in list(islice(self.known, KEPT_WORDS // 2)):
+        return alone
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where those of each text end."""
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        if not len(ends) or not ends[-1]:
+            return np.zeros(0, np.uint32), ends
+        _, offsets, content = texts.buffers()
+        first = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)[texts.offset]
+        data = np.frombuffer(content, np.uint8)[first : first + ends[-1]]
+
+        starts = _piece_starts(data, ends)
+        for k in np.flatnonzero(pc.match_substring(texts, _BREAK).to_numpy(zero_copy_only=False)):
+            starts[(ends[k - 1] if k else 0) + 1 : ends[k]] = False  # white space before this token is split differently
+        at = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
+
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = self._encoded([p for p in different if p not in self.known])
+        images = pa.array([new[p] if p in new else self.known[p] for p in different], pa.large_binary())
+        self.known.update((p, found) for p, found in new.items() if len(p) <= KEPT_BYTES)
+        del different, new
+        if len(self.known) > KEPT_PIECES:
+            for piece in list(islice(self.known, len(self.known) - KEPT_PIECES // 2)):
                 del self.known[piece]
-        cut = [[] if _BREAK in t else (_SAFE if _JOINED.search(t) else _WORDS).findall(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        for k in range(0, len(new), 2000):
-            self._learn(new[k : k + 2000])
-        return [self._whole(t) if _BREAK in t else b"".join(map(self.known.__getitem__, own)) for t, own in zip(texts, cut)]
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        found = images.take(pieces.indices)
+        borders = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1] // 4
+        return np.frombuffer(found.buffers()[2], np.uint32)[: borders[-1]], borders[np.searchsorted(at, ends)]
 
 
 @lru_cache(maxsize=1)
@@ -105,7 +180,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     ).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_file), np.uint32(end_id).tobytes()
+        encoder = _encoder(tokenizer_file)
         first = TaskContext.get().partitionId() << 32
         ids: list = []
         parts: list[np.ndarray] = []
@@ -121,14 +196,18 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         waiting = 0
         for batch in batches:
             id_type = batch.column(0).type
-            for k in range(0, batch.num_rows, 256):
-                own = batch.slice(k, 256)
-                for doc_id, found in zip(own.column(0).to_pylist(), encoder.ids(own.column(1).to_pylist())):
-                    tokens = np.frombuffer(found + end, np.uint32)
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64)
+            steps = [0, *(np.flatnonzero(np.diff(sizes // STEP_BYTES)) + 1).tolist(), batch.num_rows]
+            for low, high in pairwise(steps):
+                own = batch.slice(low, high - low)
+                tokens, ends = encoder.ids(own.column(1))
+                kind = np.uint16 if max(end_id, tokens.max(initial=0)) < 65536 else np.uint32
+                tokens, close = tokens.astype(kind), np.array([end_id], kind)
+                for doc_id, (begin, end) in zip(own.column(0).to_pylist(), pairwise([0, *ends.tolist()])):
                     ids.append(doc_id)
-                    parts.append(tokens.astype(np.uint16) if end_id < 65536 and tokens.max() < 65536 else tokens)
-                    lengths.append(len(tokens))
-                    waiting += len(tokens)
+                    parts += [tokens[begin:end], close]
+                    lengths.append(end - begin + 1)
+                    waiting += end - begin + 1
                     if waiting >= SHARD_TOKENS:
                         yield shard()
                         waiting = 0

@@ -31,9 +31,9 @@ class WaveletMatrix:
         values = values.astype(np.uint16 if not len(values) or values.max() < 65536 else np.uint64)
         planes = []
         for level in reversed(range(max(1, int(values.max()).bit_length()) if len(values) else 1)):
-            ones = (values >> values.dtype.type(level)) & values.dtype.type(1) != 0
+            ones = (values & values.dtype.type(1 << level)).astype(bool)
             planes.append(_packed(ones))
-            values = values[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])]
+            values = np.concatenate([values.compress(~ones), values.compress(ones)])
         return cls(len(values), planes)
 
     def to_bytes(self) -> bytes:
