@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -91,3 +92,35 @@ def test_words_are_merged_once_and_not_split_again():
         encoder.ids(pa.array(["one naïve word, one more word.\nAnd one more", "more words"]))
     assert sorted(counting.merged) == sorted(["one", "ĠnaÃ¯ve", "Ġword", "Ġone", "Ġmore", "And", "more", "Ġwords"])
     assert "".join(counting.split).replace("<|endoftext|>", "").strip(",.\n") == ""
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_known_pieces_take_little_memory():
+    from tokenizers import Tokenizer
+
+    encoder = Encoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
+    words, draw = 50_000, random.Random(3)
+    texts = pa.array([" ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(words))])  # words made up for this test
+    encoder.ids(texts[:0])
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    encoder.ids(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * words
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+@pytest.mark.parametrize("most", [1, 40, 150])
+def test_ids_are_right_when_old_pieces_make_room(monkeypatch, most):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("trendlake.llm.token_shards.KEPT_PIECES", most)
+    monkeypatch.setattr("trendlake.llm.token_shards.ENCODED_AT_ONCE", 7)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    encoder, draw = Encoder(tokenizer), random.Random(4)
+    words = [*vocabulary(200), "x" * 100, "12", "...", "été"]
+    for _ in range(30):
+        text = " ".join(draw.choices(words, k=60))
+        assert encoder.ids(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= most

@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.wavelet import WaveletMatrix
+from trendlake.llm.words import slices
 from trendlake.sources.storage import shared_root
 
 if TYPE_CHECKING:
@@ -39,6 +40,8 @@ TASK_BYTES = 32 << 20
 STEP_BYTES = 12 << 20
 #: Encoded pieces that a Python worker keeps, and the longest of them in bytes.
 KEPT_PIECES, KEPT_BYTES = 900_000, 64
+#: New pieces that are Python objects at a time.
+ENCODED_AT_ONCE = 1 << 15
 
 _BREAK = "<|endoftext|>"
 #: A word, with the space before it, that the tokenizer takes as one piece.
@@ -88,14 +91,41 @@ class Encoder:
 
     Such a tokenizer first splits a text into words, numbers, marks and white space and never
     merges across these, so a text may be cut there, and each different piece is encoded once.
+    Workers live on after their tasks, so the pieces are held as Arrow data, which takes a small part of
+    the memory that as many Python objects would.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
+        self.known, self.images = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        # The hashes of the known pieces in rising order, and the place of each piece.
+        self.hashes, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.break_id = tokenizer.token_to_id(_BREAK)
 
-    def _encoded(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+    def _places(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where each piece is among the known ones; -1 for a new one."""
+        if not len(self.known):
+            return np.full(len(pieces), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        places = self.order[at]
+        same = pc.equal(self.known.take(pa.array(places)), pieces).to_numpy(zero_copy_only=False)
+        return np.where(same, places, -1)
+
+    def _keep(self, pieces: pa.Array, hashes: np.ndarray, images: pa.Array) -> None:
+        """Adds new pieces to the known ones; the oldest make room for them."""
+        short = pc.less_equal(pc.binary_length(pieces), KEPT_BYTES)
+        pieces, images, hashes = (x[-KEPT_PIECES:] for x in (pieces.filter(short), images.filter(short), hashes[short.to_numpy(zero_copy_only=False)]))
+        if not len(pieces):
+            return
+        first = max(0, len(self.known) + len(pieces) - KEPT_PIECES)
+        self.known, self.images = pa.concat_arrays([self.known[first:], pieces]), pa.concat_arrays([self.images[first:], images])
+        stay, order = self.order >= first, np.argsort(hashes)
+        old, hashes = self.hashes[stay], hashes[order]
+        at = np.searchsorted(old, hashes)
+        self.hashes = np.insert(old, at, hashes)
+        self.order = np.insert(self.order[stay] - first, at, order + len(self.known) - len(pieces))
+
+    def _encoded(self, pieces: list[bytes]) -> pa.Array:
         """The ids of pieces. Words are merged at once; the others are split by the tokenizer first."""
         words, rest = [], []
         for piece in pieces:
@@ -109,7 +139,7 @@ class Encoder:
         found = {word: image[begin:end] for word, (begin, end) in zip(words, pairwise([0, *ends]), strict=True)}
         for k in range(0, len(rest), 2000):
             found |= self._split(rest[k : k + 2000])
-        return found
+        return pa.array([found[p] for p in pieces], pa.large_binary())
 
     def _split(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Encodes pieces together, separated by the end-of-text token; those that hold it, alone."""
@@ -144,16 +174,18 @@ class Encoder:
         at = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
 
-        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = self._encoded([p for p in different if p not in self.known])
-        images = pa.array([new[p] if p in new else self.known[p] for p in different], pa.large_binary())
-        self.known.update((p, found) for p, found in new.items() if len(p) <= KEPT_BYTES)
-        del different, new
-        if len(self.known) > KEPT_PIECES:
-            for piece in list(islice(self.known, len(self.known) - KEPT_PIECES // 2)):
-                del self.known[piece]
+        different = pieces.dictionary
+        begins = slices(pc.binary_slice(different, 0, KEPT_BYTES))
+        hashes = np.concatenate([part.hashes(part.bounds[:-1], part.bounds[1:]) for part in begins])
+        places = self._places(different, hashes)
+        unknown = places < 0
+        new = different.filter(pa.array(unknown))
+        parts = [self._encoded(new[k : k + ENCODED_AT_ONCE].to_pylist()) for k in range(0, len(new), ENCODED_AT_ONCE)]
+        encoded = pa.concat_arrays([self.images[:0], *parts])
+        places[unknown] = len(self.known) + np.arange(len(new))
+        found = pa.concat_arrays([self.images, encoded]).take(pa.array(places[pieces.indices.to_numpy()]))
+        self._keep(new, hashes[unknown], encoded)
 
-        found = images.take(pieces.indices)
         borders = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1] // 4
         return np.frombuffer(found.buffers()[2], np.uint32)[: borders[-1]], borders[np.searchsorted(at, ends)]
 
@@ -213,6 +245,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                         waiting = 0
         if ids:
             yield shard()
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     ordered.mapInArrow(encode, f"shard long, n_tokens long, doc_ids array<{kind}>, lengths array<long>, tokens binary").write.option(
         "compression", "uncompressed"
@@ -239,6 +272,7 @@ def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
                 sums = [zlib.crc32(tokens[e - n : e]) for e, n in zip(ends, lengths)]
                 shard = pa.array(np.full(len(ends), batch.column(0)[k].as_py()))
                 yield pa.RecordBatch.from_arrays([shard, ids, pa.array(ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())], ["shard", "doc_id", "_at", "n_tokens", "ids_crc32"])
+        pa.default_memory_pool().release_unused()
 
     found = shards.select("shard", "doc_ids", "lengths", "tokens").mapInArrow(digest, f"shard long, doc_id {kind}, _at long, n_tokens long, ids_crc32 long")
     return found.join(starts, "shard").select("doc_id", (F.col("_start") + F.col("_at")).alias("start"), "n_tokens", "ids_crc32")
